@@ -24,7 +24,7 @@ from veloflux.functions.time import as_date
 STATION = ["city", "station_id"]
 
 
-def hourly_availability(readings: DataFrame, watermark: str | None = None) -> DataFrame:
+def hourly_availability(readings: DataFrame, watermark: str | None = None, windowed: bool = False) -> DataFrame:
     """Mean bikes and capacity per station per event-time hour.
 
     Columns: city, station_id, updated_at (hour start), bikes, capacity.
@@ -32,12 +32,15 @@ def hourly_availability(readings: DataFrame, watermark: str | None = None) -> Da
     NULL when an hour has none. Without ``watermark`` a reading of any age
     revises its hour; with one (for example ``"2 hours"``) a streaming query
     drops readings that arrive later than that behind the newest event time and
-    can forget closed hours, which bounds its state.
+    can forget closed hours, which bounds its state. ``windowed=True`` groups
+    by an event-time window for input that already carries a watermark.
     """
     timed = readings.where(F.col("last_reported").isNotNull())
     if watermark:
+        timed = timed.withWatermark("last_reported", watermark)
+    if watermark or windowed:
         bucket = F.window(F.col("last_reported"), "1 hour")
-        grouped = timed.withWatermark("last_reported", watermark).groupBy(*STATION, bucket.alias("hour"))
+        grouped = timed.groupBy(*STATION, bucket.alias("hour"))
         updated_at = F.col("hour.start")
     else:
         grouped = timed.groupBy(*STATION, hour_start(F.col("last_reported")).alias("updated_at"))

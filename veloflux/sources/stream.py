@@ -9,7 +9,9 @@ query checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veloflux.schemas import SNAPSHOT_ENVELOPE
 from veloflux.session import prepare
@@ -20,6 +22,7 @@ def read_snapshot_stream(
     path: str | None = None,
     fmt: str = "parquet",
     starting: str = "earliest",
+    offsets_location: str | None = None,
     **options: str,
 ) -> DataFrame:
     """Open the snapshot stream.
@@ -31,16 +34,51 @@ def read_snapshot_stream(
 
     Any file format reads ``path`` as a folder of envelope files; use
     ``pathGlobFilter`` to select files and ``maxFilesPerTrigger`` to bound a
-    micro-batch. ``starting="latest"`` skips the files already present when
-    the query first starts.
+    micro-batch. ``starting="latest"`` skips the messages already present when
+    the query first starts: their newest offset per partition is recorded at
+    ``offsets_location`` (keep it with the query's checkpoint) and later
+    messages pass.
     """
     prepare(spark)
     reader = spark.readStream
     if fmt == "kafka":
         reader = reader.format("kafka").option("startingOffsets", starting)
         return reader.options(**options).load()
-    reader = reader.format(fmt).schema(SNAPSHOT_ENVELOPE).options(**options)
+    stream = reader.format(fmt).schema(SNAPSHOT_ENVELOPE).options(**options).load(path)
     if starting == "latest":
-        # Files older than the first start count as already delivered.
-        reader = reader.option("latestFirst", "false").option("maxFileAge", "0s")
-    return reader.load(path)
+        if not offsets_location:
+            raise ValueError("starting='latest' on files needs offsets_location")
+        offsets = starting_offsets(spark, path, offsets_location, fmt, **options)
+        stream = after_offsets(stream, offsets)
+    return stream
+
+
+def starting_offsets(
+    spark: SparkSession, envelope_folder: str, location: str, fmt: str = "parquet", **options: str
+) -> DataFrame:
+    """Newest offset per partition when a file-backed stream first starts.
+
+    A topic read with ``startingOffsets=latest`` skips what is already there;
+    files have no such option, so the newest offset of each partition is
+    recorded once, as a small table at ``location``, and reused on every
+    restart. Returns (partition, start_offset).
+    """
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException:
+        reader = spark.read.format(fmt).options(**options).schema(SNAPSHOT_ENVELOPE)
+        existing = reader.load(envelope_folder).select("partition", "offset")
+        newest = existing.groupBy("partition").agg(F.max("offset").alias("start_offset"))
+        newest.write.mode("errorifexists").parquet(location)
+        return spark.read.parquet(location)
+
+
+def after_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Messages newer than the recorded per-partition offsets.
+
+    ``offsets`` holds one row per topic partition, so it is broadcast; a
+    partition that did not exist at the start passes whole.
+    """
+    joined = messages.join(F.broadcast(offsets), "partition", "left")
+    newer = F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))
+    return joined.where(newer).drop("start_offset")
