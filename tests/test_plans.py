@@ -40,3 +40,20 @@ def test_daily_read_prunes_days_and_pushes_time_filter(spark):
 def test_prediction_broadcasts_the_weather_side(spark):
     plan = plan_of(queries.rain_prediction_week_baseline(spark, data_folder("sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["latest_status", "hourly_availability", "normalize_paris", "gbfs_merge",
+                                  "forecast_records"])
+def test_each_document_is_parsed_once(spark, name):
+    plan = plan_of(getattr(queries, name)(spark, data_folder("sf0.001")))
+    parses = plan.count("from_json(")
+    expected = 2 if name == "gbfs_merge" else 1  # gbfs_merge parses information and status documents
+    assert parses == expected, plan
+
+
+@pytest.mark.parametrize("name", ["decode_snapshots", "snapshot_rejects", "feed_page_rejects", "forecast_rejects",
+                                  "gbfs_orphan_status"])
+def test_quarantine_queries_parse_each_document_once(spark, name):
+    plan = plan_of(getattr(queries, name)(spark, data_folder("sf0.001")))
+    schemas = [chunk.split(")), ")[0] for chunk in plan.split("from_json(")[1:]]
+    assert len(schemas) == len(set(schemas)), plan

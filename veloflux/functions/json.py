@@ -45,3 +45,27 @@ def utf8_text(raw: Column) -> Column:
 def encode_json(struct: Column) -> Column:
     """A struct as UTF-8 JSON bytes; NULL fields are left out."""
     return F.encode(F.to_json(struct), "UTF-8")
+
+
+def explode_array(array: Column, names: tuple[str, str] = ("pos", "e")) -> tuple[Column, Column]:
+    """``posexplode`` that does not parse the JSON twice.
+
+    Returns the generator and a filter on the position. A plain ``posexplode``
+    makes Catalyst infer ``size(array) > 0`` and push it below the projection,
+    which copies ``from_json`` into the filter and parses every document twice.
+    The outer form has no inferred filter; dropping its NULL-position rows
+    gives the same rows.
+    """
+    pos, element = names
+    return F.posexplode_outer(array).alias(pos, element), F.col(pos).isNotNull()
+
+
+def parse_once(*columns: Column) -> Column:
+    """Emit ``columns`` (aliased, typically a parsed document) through a one-row generator.
+
+    A filter on a parsed document would otherwise be pushed below the
+    projection that parses it, with the parse copied into the filter, so each
+    document would be parsed twice. Filters on generator output stay above it.
+    Use as ``df.select(keys..., parse_once(...))``.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from veloflux.functions import epoch_to_ts, is_json_object, iso_local_to_ts, iso_to_ts, loose_int, parse_json
+from veloflux.functions.json import explode_array, parse_once
 from veloflux.schemas import CORRUPT_COLUMN
 
 RECORD_COLUMNS = [
@@ -121,10 +122,8 @@ def opendata_records(pages: DataFrame, dialects: dict[str, Dialect] | None = Non
         StructField(CORRUPT_COLUMN, StringType(), True),
     ])
     chosen = pages.where((F.col("feed") == "opendata") & F.col("city").isin(list(dialects)))
-    flat = chosen.select(
-        "poll_id", "city", "page_offset",
-        F.posexplode(parse_json(F.col("body"), body_schema)["results"]).alias("pos", "r"),
-    )
+    generator, present = explode_array(parse_json(F.col("body"), body_schema)["results"], ("pos", "r"))
+    flat = chosen.select("poll_id", "city", "page_offset", generator).where(present)
 
     def field(name: str) -> Column:
         return F.col("r." + name)
@@ -177,11 +176,13 @@ def page_rejects(pages: DataFrame) -> DataFrame:
     ``data.stations`` is not an array. An empty ``results`` array is the normal
     last page and is valid. Columns: poll_id, city, feed, page_offset, reason.
     """
-    shape = parse_json(F.col("body"), _PAGE_SHAPE)
+    parsed = pages.select("poll_id", "city", "feed", "page_offset", "body",
+                          parse_once(parse_json(F.col("body"), _PAGE_SHAPE).alias("shape")))
+    shape = F.col("shape")
     reason = (
         F.when(~is_json_object(F.col("body"), shape), F.lit("unreadable"))
         .when((F.col("feed") == "opendata") & shape["results"].isNull(), F.lit("no_results"))
         .when(F.col("feed").startswith("gbfs_") & shape["data"]["stations"].isNull(), F.lit("no_data"))
     )
-    flagged = pages.select("poll_id", "city", "feed", "page_offset", reason.alias("reason"))
+    flagged = parsed.select("poll_id", "city", "feed", "page_offset", reason.alias("reason"))
     return flagged.where(F.col("reason").isNotNull()).distinct()

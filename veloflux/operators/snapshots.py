@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veloflux.functions import encode_json, epoch_text, epoch_to_ts, is_json_object, parse_json, utf8_text
+from veloflux.functions.json import explode_array, parse_once
 from veloflux.schemas import SNAPSHOT_BODY
 
 READING_COLUMNS = ["partition", "offset", "pos", "city", "station_id", "bikes", "capacity", "last_reported"]
@@ -27,9 +28,11 @@ def _parsed(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "key",
-        F.col("value").isNull().alias("value_is_null"),
-        text.alias("text"),
-        parse_json(text, SNAPSHOT_BODY).alias("m"),
+        parse_once(
+            F.col("value").isNull().alias("value_is_null"),
+            text.alias("text"),
+            parse_json(text, SNAPSHOT_BODY).alias("m"),
+        ),
     )
 
 
@@ -62,9 +65,8 @@ def snapshot_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     ``dedupe=False`` keeps copies of exported messages; use it only where
     copies cannot change the result (picking the latest reading).
     """
-    flat = _parsed(messages).select(
-        "partition", "offset", F.col("m.city").alias("city"), F.posexplode("m.stations").alias("pos", "s")
-    )
+    generator, present = explode_array(F.col("m.stations"), ("pos", "s"))
+    flat = _parsed(messages).select("partition", "offset", F.col("m.city").alias("city"), generator).where(present)
     readings = flat.select(
         "partition",
         "offset",
