@@ -6,8 +6,8 @@ one sub-folder per table. Tables that are upserted by key are partitioned by
 the UTC day of their time column, so an upsert rewrites only the days its
 rows touch:
 
-1. read the touched days of the stored table (dynamic partition pruning
-   restricts the scan to them),
+1. read the touched days of the stored table (their partition values are
+   listed first and applied as a partition filter, so no other day is read),
 2. drop stored rows whose key comes again (a null-safe anti join),
 3. add the new rows and overwrite just those day partitions.
 
@@ -24,12 +24,14 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from veloflux.schemas import STORED_TABLES
+from veloflux.session import prepare
 
 DAY_COLUMN = "day"
 
@@ -45,7 +47,7 @@ class TableStore:
         native_upsert: bool = False,
         **options: str,
     ) -> None:
-        self.spark = spark
+        self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.native_upsert = native_upsert
@@ -135,18 +137,35 @@ class TableStore:
             df.write.format(self.fmt).options(**self.options).option("table", name).mode("append").save()
             return
         incoming = df.withColumn(DAY_COLUMN, F.to_date(time_column))
-        if self.exists(name):
+        if not self.exists(name):
+            self._write_days(incoming.select(*columns, DAY_COLUMN), name)
+            return
+        # The batch is read three times: for its days, its keys and its rows.
+        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Partition values of the touched days: at most one per calendar day.
+            days = [row[0] for row in incoming.select(DAY_COLUMN).distinct().collect()]
+            if not days:
+                return
             stored = self._load(name, _with_day(StructType([df.schema[c] for c in columns])))
-            touched_days = incoming.select(DAY_COLUMN).distinct()
-            stored = stored.join(touched_days, DAY_COLUMN, "left_semi")
+            touched = F.col(DAY_COLUMN).isin([d for d in days if d is not None])
+            if None in days:
+                touched = touched | F.col(DAY_COLUMN).isNull()
+            stored = stored.where(touched)
             new_keys = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
             same_key = reduce(
                 lambda acc, cond: acc & cond, [stored[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
             )
             kept = stored.join(new_keys, same_key, "left_anti")
-            incoming = kept.select(*columns, DAY_COLUMN).unionByName(incoming.select(*columns, DAY_COLUMN))
+            merged = kept.select(*columns, DAY_COLUMN).unionByName(incoming.select(*columns, DAY_COLUMN))
+            self._write_days(merged, name)
+        finally:
+            incoming.unpersist()
+
+    def _write_days(self, rows: DataFrame, name: str) -> None:
+        """Overwrite only the day partitions present in ``rows``."""
         (
-            incoming.hint("rebalance", DAY_COLUMN)
+            rows.hint("rebalance", DAY_COLUMN)
             .write.format(self.fmt)
             .options(**self.options)
             .mode("overwrite")
