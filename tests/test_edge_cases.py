@@ -43,6 +43,7 @@ def test_mistyped_field_blanks_only_that_field(spark):
 
 
 def test_broken_messages_give_no_readings_and_a_reason(spark):
+    # Deliberately broken bodies, made up for the test.
     rows = [
         message(0, 1, "lille", raw='{"stations": [{"station_id": "1"'),
         message(0, 2, "lille", stations=[]),

@@ -14,7 +14,7 @@ from veloflux.session import scratch_path
 from veloflux.sinks.store import TableStore
 from veloflux.sources.stream import read_snapshot_stream
 from veloflux.sources.tables import read_landed
-from veloflux.streaming import await_all, start_hourly, start_latest, start_tap
+from veloflux.streaming import await_all, start_hourly, start_latest, start_tap, use_rocksdb_state
 
 
 def land(df, folder, name):
@@ -129,3 +129,17 @@ def test_start_at_latest_skips_existing_messages(spark):
     land(messages_df(spark, [message(0, 2, "lyon", [station("new", 3, 10, t)])]), landing, "b")
     run()
     assert [r.station_id for r in store.read("realtime").collect()] == ["new"]
+
+
+def test_hourly_stream_with_rocksdb_state(spark):
+    t = epoch(BASE_TIME)
+    landing = scratch_path(spark, "landing")
+    store = TableStore(spark, scratch_path(spark, "store"))
+    land(messages_df(spark, [message(0, 1, "lyon", [station("s1", 2, 10, t), station("s1", 6, 10, t)])]), landing, "a")
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    use_rocksdb_state(spark)
+    try:
+        await_all([start_hourly(stream_of(spark, landing), store, scratch_path(spark, "ck"), available_now=True)])
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+    assert [r.bikes for r in store.read("stations").collect()] == [4.0]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +77,16 @@ def upsert_hourly_batch(store: TableStore, messages: DataFrame, batch: DataFrame
     so far, the batch included) and upserted; other hours stay as stored.
     """
     touched = hourly_availability(snapshot_readings(batch)).select(*HOURLY_KEYS).distinct()
-    fresh = join_on_keys(hourly_availability(snapshot_readings(messages)), touched, HOURLY_KEYS, "left_semi")
-    store.upsert(fresh, "stations", HOURLY_KEYS)
+    touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Only readings of the touched days can change a touched hour; the day
+        # list (one value per calendar day) becomes a filter below the shuffle.
+        days = [row[0] for row in touched.select(F.to_date("updated_at")).distinct().collect()]
+        readings = snapshot_readings(messages).where(F.to_date("last_reported").isin(days))
+        fresh = join_on_keys(hourly_availability(readings), touched, HOURLY_KEYS, "left_semi")
+        store.upsert(fresh, "stations", HOURLY_KEYS)
+    finally:
+        touched.unpersist()
 
 
 def run_daily(store: TableStore, as_of: dt.date | str, end_hour: int = 23) -> DataFrame:

@@ -244,10 +244,13 @@ def rain_prediction_week_baseline(spark: SparkSession, folder: str, as_of=AS_OF)
 def rain_prediction_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The prediction for every forecast run, each dated by the run's first fetch."""
     pages, cities = _forecast_inputs(spark, folder)
-    runs = forecasts.valid_runs(pages)
-    weather = forecasts.forecast_records(pages, cities).join(runs, "poll_id", "inner")
-    weather = weather.withColumn("day", F.date_sub("run_date", 7)).drop("run_date")
-    baselines = occupancy.baseline_by_day(_hourly(spark, folder))
+    runs = forecasts.valid_runs(pages).withColumn("day", F.date_sub("run_date", 7)).drop("run_date")
+    weather = join_small(forecasts.forecast_records(pages, cities), runs, "poll_id", "inner")
+    # Baseline days, one per run date at most: only their readings are aggregated.
+    days = [row.day for row in runs.select("day").distinct().collect()]
+    readings = snapshots.snapshot_readings(_messages(spark, folder))
+    readings = readings.where(F.to_date("last_reported").isin(days))
+    baselines = occupancy.baseline_by_day(occupancy.hourly_availability(readings))
     joined = join_small(baselines, weather, ["city", "day"], "inner")
     predicted = apply_rain_rule(joined)
     return predicted.select("poll_id", "city", "station_id", "forecast_at", "proba_rain", "prediction")

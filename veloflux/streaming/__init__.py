@@ -7,6 +7,7 @@ from veloflux.streaming.streams import (
     start_latest,
     start_tap,
     unique_messages,
+    use_rocksdb_state,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "start_latest",
     "start_tap",
     "unique_messages",
+    "use_rocksdb_state",
 ]

@@ -40,6 +40,19 @@ LATEST_TRIGGER = "7 minutes"
 HOURLY_TRIGGER = "10 minutes"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) instead of executor memory.
+
+    Without a watermark the hourly state grows by one row per station and
+    hour, which outgrows memory on long runs. Call before a query first
+    starts: its checkpoint records the provider.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def _trigger(writer, trigger: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -143,12 +156,16 @@ def run_station_streams(
     available_now: bool = False,
     hourly_trigger: str | None = HOURLY_TRIGGER,
     latest_trigger: str | None = LATEST_TRIGGER,
+    rocksdb: bool = False,
 ) -> list[StreamingQuery]:
     """Start the hourly, live-status and log queries over one stream definition.
 
     Each query has its own checkpoint under ``checkpoint_root``. Returns the
     running queries; pass them to ``await_all`` to watch every one.
+    ``rocksdb=True`` keeps their state in RocksDB (see ``use_rocksdb_state``).
     """
+    if rocksdb:
+        use_rocksdb_state(messages.sparkSession)
     return [
         start_hourly(messages, store, os.path.join(checkpoint_root, "hourly"), hourly_trigger, available_now),
         start_latest(messages, store, os.path.join(checkpoint_root, "latest"), "arrival", latest_trigger,
