@@ -159,7 +159,7 @@ def normalize(pages: DataFrame, city: str, dialect: Dialect | None = None, honor
     return opendata_records(pages, {city: dialect or DIALECTS[city]}, honor_offset)
 
 
-# Minimal shapes used to judge a page: is the body an object, and is the
+# Minimal shapes used to check a page: is the body an object, and is the
 # expected array there? Elements are read as text so any element type passes.
 _PAGE_SHAPE = StructType([
     StructField("results", ArrayType(StringType()), True),
