@@ -169,3 +169,298 @@ ORACLE_SQL = {
     "daily_backfill": DAILY_BACKFILL_SQL,
     "result_preview": DAILY_PREVIEW_SQL,
 }
+
+
+# --- landed station feeds -----------------------------------------------------
+
+def _loose_int(path: str, doc: str = "e") -> str:
+    """A JSON integer, or text holding a decimal integer, as INTEGER; else NULL."""
+    return (
+        f"CASE WHEN json_type({doc}, '{path}') IN ('UBIGINT', 'BIGINT') "
+        f"THEN TRY_CAST(json_extract({doc}, '{path}')::VARCHAR AS INTEGER) "
+        f"WHEN json_type({doc}, '{path}') = 'VARCHAR' "
+        f"AND regexp_matches(json_extract_string({doc}, '{path}'), '^[+-]?[0-9]+$') "
+        f"THEN TRY_CAST(json_extract_string({doc}, '{path}') AS INTEGER) END"
+    )
+
+
+def _number(path: str, doc: str = "e") -> str:
+    return (
+        f"CASE WHEN json_type({doc}, '{path}') IN ('DOUBLE', 'UBIGINT', 'BIGINT') "
+        f"THEN json_extract({doc}, '{path}')::DOUBLE END"
+    )
+
+
+def _epoch(path: str, doc: str = "e") -> str:
+    return (
+        f"make_timestamp(CAST(trunc(TRY_CAST(json_extract_string({doc}, '{path}') AS DECIMAL(38, 27))) "
+        f"AS BIGINT) * 1000000)"
+    )
+
+
+def _iso_local(path: str, doc: str = "e") -> str:
+    text = f"json_extract_string({doc}, '{path}')"
+    return f"try_strptime(left({text}, length({text}) - 6), '%Y-%m-%dT%H:%M:%S')"
+
+
+def _iso_true(path: str, doc: str = "e") -> str:
+    text = f"json_extract_string({doc}, '{path}')"
+    return (
+        f"CAST(timezone('UTC', coalesce(try_strptime({text}, '%Y-%m-%dT%H:%M:%S%z'), "
+        f"try_strptime(replace({text}, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z'))) AS TIMESTAMP)"
+    )
+
+
+_PAGES = """
+pages AS (
+    SELECT DISTINCT poll_id, city, feed, page_offset, body FROM feed_pages
+),
+page_objects AS (
+    SELECT poll_id, city, feed, page_offset, body::JSON AS j
+    FROM pages
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+)"""
+
+# Paged dialects: station_id, name, capacity, lat, lon, bikes, time, time kind.
+_DIALECT_PATHS = {
+    "paris": ("$.stationcode", "$.name", "$.capacity", "$.coordonnees_geo.lat", "$.coordonnees_geo.lon",
+              "$.numbikesavailable", "$.duedate", "iso"),
+    "lille": ("$.libelle", "$.nom", "$.nbplacesdispo", "$.geo.lat", "$.geo.lon", "$.nbvelosdispo",
+              "$.datemiseajour", "iso"),
+    "strasbourg": ("$.id", "$.na", "$.to", "$.la", "$.lg", "$.av", "$.last_reported", "epoch"),
+    "toulouse": ("$.number", "$.name", "$.bike_stands", "$.position.lat", "$.position.lon", "$.available_bikes",
+                 "$.last_update", "iso"),
+}
+
+
+def _paged_select(city: str, true_time: bool = False, dock_capacity: bool = False) -> str:
+    sid, name, cap, lat, lon, bikes, time, kind = _DIALECT_PATHS[city]
+    if kind == "epoch":
+        reported = _epoch(time)
+    else:
+        reported = _iso_true(time) if true_time else _iso_local(time)
+    capacity = _loose_int(cap)
+    if dock_capacity:
+        capacity = f"({capacity}) + ({_loose_int(bikes)})"
+    return f"""
+SELECT poll_id, city, page_offset, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(e, '{sid}') AS station_id, json_extract_string(e, '{name}') AS name,
+       {_number(lat)} AS lat, {_number(lon)} AS lon, {capacity} AS capacity,
+       {_loose_int(bikes)} AS num_bikes_available, {reported} AS last_reported
+FROM (
+    SELECT poll_id, city, page_offset,
+           unnest(json_extract(j, '$.results[*]')) AS e,
+           generate_subscripts(json_extract(j, '$.results[*]'), 1) - 1 AS pos
+    FROM page_objects
+    WHERE feed = 'opendata' AND city = '{city}' AND json_type(j, '$.results') = 'ARRAY'
+)"""
+
+
+def _paged_sql(city: str, **kwargs) -> str:
+    return "WITH" + _PAGES + _paged_select(city, **kwargs)
+
+
+NORMALIZED_PARIS_SQL = _paged_sql("paris")
+NORMALIZED_LILLE_SQL = _paged_sql("lille")
+NORMALIZED_LILLE_DOCK_CAPACITY_SQL = _paged_sql("lille", dock_capacity=True)
+NORMALIZED_STRASBOURG_SQL = _paged_sql("strasbourg")
+NORMALIZED_TOULOUSE_SQL = _paged_sql("toulouse")
+NORMALIZED_TRUE_TIME_SQL = "WITH" + _PAGES + "\nUNION ALL".join(
+    _paged_select(city, true_time=True) for city in _DIALECT_PATHS
+)
+
+FEED_PAGE_REJECTS_SQL = "WITH" + _PAGES + """
+SELECT p.poll_id, p.city, p.feed, p.page_offset,
+       CASE WHEN o.j IS NULL THEN 'unreadable'
+            WHEN p.feed = 'opendata' THEN 'no_results'
+            ELSE 'no_data' END AS reason
+FROM pages p
+LEFT JOIN page_objects o
+  ON o.poll_id = p.poll_id AND o.city = p.city AND o.feed = p.feed AND o.page_offset = p.page_offset
+WHERE o.j IS NULL
+   OR (p.feed = 'opendata' AND json_type(o.j, '$.results') IS DISTINCT FROM 'ARRAY')
+   OR (p.feed LIKE 'gbfs_%' AND json_type(o.j, '$.data.stations') IS DISTINCT FROM 'ARRAY')
+"""
+
+_GBFS = _PAGES + """,
+gbfs_docs AS (
+    SELECT poll_id, city, feed, j FROM page_objects
+    WHERE feed IN ('gbfs_information', 'gbfs_status')
+      AND city IN ('lyon', 'bordeaux', 'nancy', 'amiens', 'besancon')
+      AND json_type(j, '$.data.stations') = 'ARRAY'
+),
+gbfs_elements AS (
+    SELECT poll_id, city, feed,
+           unnest(json_extract(j, '$.data.stations[*]')) AS e,
+           generate_subscripts(json_extract(j, '$.data.stations[*]'), 1) - 1 AS pos
+    FROM gbfs_docs
+),
+info AS (
+    SELECT poll_id, city, json_extract_string(e, '$.station_id') AS station_id,
+           json_extract_string(e, '$.name') AS name, """ + _number("$.lat") + """ AS lat,
+           """ + _number("$.lon") + """ AS lon, """ + _loose_int("$.capacity") + """ AS capacity
+    FROM gbfs_elements
+    WHERE feed = 'gbfs_information'
+    QUALIFY row_number() OVER (PARTITION BY poll_id, city, json_extract_string(e, '$.station_id')
+                               ORDER BY pos DESC) = 1
+),
+status AS (
+    SELECT poll_id, city, CAST(pos AS INTEGER) AS pos, json_extract_string(e, '$.station_id') AS station_id,
+           """ + _loose_int("$.num_bikes_available") + """ AS num_bikes_available,
+           """ + _epoch("$.last_reported") + """ AS last_reported
+    FROM gbfs_elements
+    WHERE feed = 'gbfs_status'
+),
+merged AS (
+    SELECT s.poll_id, s.city, 0 AS page_offset, s.pos, s.station_id, i.name, i.lat, i.lon, i.capacity,
+           s.num_bikes_available, s.last_reported
+    FROM status s
+    JOIN info i ON i.poll_id = s.poll_id AND i.city = s.city AND i.station_id = s.station_id
+)"""
+
+GBFS_INFORMATION_LATEST_SQL = "WITH" + _GBFS + """
+SELECT poll_id, city, station_id, name, lat, lon, capacity FROM info
+"""
+
+GBFS_MERGE_SQL = "WITH" + _GBFS + """
+SELECT * FROM merged
+"""
+
+GBFS_ORPHAN_STATUS_SQL = "WITH" + _GBFS + """
+SELECT s.poll_id, s.city, s.pos, s.station_id
+FROM status s
+WHERE EXISTS (SELECT 1 FROM gbfs_docs d
+              WHERE d.feed = 'gbfs_information' AND d.poll_id = s.poll_id AND d.city = s.city)
+  AND NOT EXISTS (SELECT 1 FROM info i
+                  WHERE i.poll_id = s.poll_id AND i.city = s.city AND i.station_id = s.station_id)
+"""
+
+_RECORDS = "WITH" + _GBFS + ",\nrecords AS (" + "\nUNION ALL".join(
+    _paged_select(city) for city in _DIALECT_PATHS
+) + "\nUNION ALL SELECT * FROM merged\n)"
+
+STATION_RECORDS_SQL = _RECORDS + "\nSELECT * FROM records\n"
+
+FEED_HOURLY_AVAILABILITY_SQL = _RECORDS + """
+SELECT city, station_id, date_trunc('hour', last_reported) AS updated_at,
+       avg(num_bikes_available) AS bikes, avg(capacity) AS capacity
+FROM records
+WHERE last_reported IS NOT NULL
+GROUP BY city, station_id, date_trunc('hour', last_reported)
+"""
+
+FEED_LATEST_STATUS_SQL = _RECORDS + """
+SELECT city, station_id, last_reported AS updated_at, num_bikes_available AS bikes, capacity
+FROM records
+QUALIFY row_number() OVER (PARTITION BY city, station_id ORDER BY poll_id DESC, page_offset DESC, pos DESC) = 1
+"""
+
+# --- forecasts ---------------------------------------------------------------------
+
+_FORECASTS = """
+responses AS (
+    SELECT DISTINCT poll_id, city, fetched_at, body FROM forecast_pages
+),
+readable AS (
+    SELECT poll_id, city, body::JSON AS j FROM responses
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+),
+usable AS (
+    SELECT * FROM readable
+    WHERE json_type(j, '$.forecast') = 'ARRAY' AND json_array_length(j, '$.forecast') > 0
+),
+entries AS (
+    SELECT poll_id, city AS requested, unnest(json_extract(j, '$.forecast[*]')) AS e FROM usable
+),
+resolved AS (
+    SELECT en.poll_id, c.city,
+           """ + _iso_true("$.datetime") + """ AS forecast_at,
+           CASE WHEN json_type(e, '$.probarain') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(e, '$.probarain')::VARCHAR AS INTEGER) END AS proba_rain
+    FROM entries en
+    JOIN city_codes c ON c.insee = json_extract_string(en.e, '$.insee')
+),
+latest_run AS (
+    SELECT max(poll_id) AS poll_id FROM usable
+),
+weather AS (
+    SELECT r.city, r.forecast_at, r.proba_rain FROM resolved r JOIN latest_run l ON l.poll_id = r.poll_id
+)"""
+
+FORECAST_RECORDS_SQL = "WITH" + _FORECASTS + """
+SELECT poll_id, city, forecast_at, proba_rain FROM resolved
+"""
+
+FORECAST_REJECTS_SQL = "WITH" + _FORECASTS + """
+SELECT r.poll_id, r.city,
+       CASE WHEN d.j IS NULL THEN 'unreadable' ELSE 'no_forecast' END AS reason, NULL::VARCHAR AS insee
+FROM (SELECT DISTINCT poll_id, city, body FROM responses) r
+LEFT JOIN readable d ON d.poll_id = r.poll_id AND d.city = r.city
+WHERE d.j IS NULL OR json_type(d.j, '$.forecast') IS DISTINCT FROM 'ARRAY'
+   OR json_array_length(d.j, '$.forecast') = 0
+UNION ALL
+SELECT en.poll_id, en.requested, 'unknown_code', json_extract_string(en.e, '$.insee')
+FROM entries en
+WHERE NOT EXISTS (SELECT 1 FROM city_codes c WHERE c.insee = json_extract_string(en.e, '$.insee'))
+"""
+
+REFRESHED_WEATHER_SQL = "WITH" + _FORECASTS + """
+SELECT city, forecast_at, proba_rain FROM weather
+"""
+
+
+def _prediction(start: str, end: str) -> str:
+    return "WITH" + _HOURLY + "," + _FORECASTS + f""",
+baseline AS (
+    SELECT city, station_id, avg(bikes) AS baseline FROM hourly
+    WHERE updated_at >= TIMESTAMP '{start}' AND updated_at < TIMESTAMP '{end}'
+    GROUP BY city, station_id
+)
+SELECT b.city, b.station_id, w.forecast_at, w.proba_rain,
+       CASE WHEN w.proba_rain < 50 THEN b.baseline * 0.5 ELSE b.baseline END AS prediction
+FROM baseline b JOIN weather w ON w.city = b.city
+"""
+
+
+RAIN_PREDICTION_SQL = _prediction("2025-10-27 00:00:00", "2025-10-27 23:00:00")
+RAIN_PREDICTION_WEEK_BASELINE_SQL = _prediction("2025-10-27 00:00:00", "2025-11-02 23:00:00")
+
+RAIN_PREDICTION_BACKFILL_SQL = "WITH" + _HOURLY + "," + _FORECASTS + """,
+runs AS (
+    SELECT poll_id, CAST(min(fetched_at) AS DATE) AS run_date FROM forecast_pages
+    WHERE poll_id IN (SELECT poll_id FROM usable)
+    GROUP BY poll_id
+),
+daily_baseline AS (
+    SELECT city, station_id, CAST(updated_at AS DATE) AS day, avg(bikes) AS baseline FROM hourly
+    WHERE hour(updated_at) < 23
+    GROUP BY city, station_id, CAST(updated_at AS DATE)
+)
+SELECT r.poll_id, b.city, b.station_id, r.forecast_at, r.proba_rain,
+       CASE WHEN r.proba_rain < 50 THEN b.baseline * 0.5 ELSE b.baseline END AS prediction
+FROM resolved r
+JOIN runs u ON u.poll_id = r.poll_id
+JOIN daily_baseline b ON b.city = r.city AND b.day = u.run_date - INTERVAL 7 DAY
+"""
+
+ORACLE_SQL.update({
+    "normalize_paris": NORMALIZED_PARIS_SQL,
+    "normalize_lille": NORMALIZED_LILLE_SQL,
+    "normalize_lille_dock_capacity": NORMALIZED_LILLE_DOCK_CAPACITY_SQL,
+    "normalize_strasbourg": NORMALIZED_STRASBOURG_SQL,
+    "normalize_toulouse": NORMALIZED_TOULOUSE_SQL,
+    "normalize_feeds_true_time": NORMALIZED_TRUE_TIME_SQL,
+    "feed_page_rejects": FEED_PAGE_REJECTS_SQL,
+    "gbfs_information_latest": GBFS_INFORMATION_LATEST_SQL,
+    "gbfs_merge": GBFS_MERGE_SQL,
+    "gbfs_orphan_status": GBFS_ORPHAN_STATUS_SQL,
+    "ingest_station_feeds": STATION_RECORDS_SQL,
+    "feed_hourly_availability": FEED_HOURLY_AVAILABILITY_SQL,
+    "feed_latest_status": FEED_LATEST_STATUS_SQL,
+    "forecast_records": FORECAST_RECORDS_SQL,
+    "forecast_rejects": FORECAST_REJECTS_SQL,
+    "refresh_weather": REFRESHED_WEATHER_SQL,
+    "rain_prediction": RAIN_PREDICTION_SQL,
+    "rain_prediction_week_baseline": RAIN_PREDICTION_WEEK_BASELINE_SQL,
+    "rain_prediction_backfill": RAIN_PREDICTION_BACKFILL_SQL,
+})
