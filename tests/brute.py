@@ -465,3 +465,32 @@ def rain_prediction_backfill(folder):
         weather = [(c, t, pr) for p2, c, t, pr in records if p2 == poll]
         out += [(poll,) + r for r in _predict(cache[as_of], weather)]
     return out
+
+
+def city_hourly_availability(folder):
+    groups = defaultdict(list)
+    for c, s, h, b, k in hourly_availability(folder):
+        groups[(c, h)].append((b, k))
+    out = []
+    for (c, h), v in groups.items():
+        bikes = [b for b, _ in v if b is not None]
+        caps = [k for _, k in v if k is not None]
+        tb = sum(bikes) if bikes else None
+        tk = sum(caps) if caps else None
+        out.append((c, h, len(v), tb, tk, tb / tk if tb is not None and tk not in (None, 0) else None))
+    return out
+
+
+def station_stockouts_daily(folder):
+    groups = defaultdict(list)
+    for r in snapshot_readings(folder):
+        if r[7] is not None:
+            groups[(r[3], r[4], r[7].date())].append((r[5], r[6]))
+    out = []
+    for (c, s, d), v in groups.items():
+        known = [b for b, _ in v if b is not None]
+        empty = sum(1 for b, _ in v if b == 0)
+        full = sum(1 for b, k in v if b is not None and k is not None and k > 0 and b >= k)
+        out.append((c, s, d, len(v), empty, full, empty / len(known) if known else None,
+                    full / len(known) if known else None))
+    return out

@@ -121,3 +121,44 @@ def baseline_by_day(hourly: DataFrame, end_hour: int = 23) -> DataFrame:
     """
     hours = hourly.where(F.hour("updated_at") < end_hour)
     return hours.groupBy(*STATION, F.to_date("updated_at").alias("day")).agg(F.avg("bikes").alias("baseline"))
+
+
+def city_hourly_availability(hourly: DataFrame) -> DataFrame:
+    """Per city and hour: stations reporting, their summed mean bikes and capacity, and the ratio.
+
+    Columns: city, updated_at, stations, bikes, capacity, occupancy_rate
+    (total bikes over total capacity; NULL when the capacity total is 0 or
+    unknown). A hot city is reduced by partial aggregation before the shuffle.
+    """
+    totals = hourly.groupBy("city", "updated_at").agg(
+        F.count("*").alias("stations"), F.sum("bikes").alias("bikes"), F.sum("capacity").alias("capacity")
+    )
+    rate = F.when(F.col("capacity") != 0, F.try_divide(F.col("bikes"), F.col("capacity")))
+    return totals.withColumn("occupancy_rate", rate)
+
+
+def station_stockouts_daily(readings: DataFrame) -> DataFrame:
+    """Per station and UTC day: how often riders found no bike, or no free dock.
+
+    Counts readings with a time: ``empty_readings`` has 0 bikes,
+    ``full_readings`` has bikes at or above a positive capacity; the shares
+    divide by the readings whose bikes are known. Columns: city, station_id,
+    day, readings, empty_readings, full_readings, empty_share, full_share.
+    """
+    timed = readings.where(F.col("last_reported").isNotNull())
+    known = F.col("bikes").isNotNull()
+    empty = (F.col("bikes") == 0).cast("int")
+    full = ((F.col("capacity") > 0) & (F.col("bikes") >= F.col("capacity"))).cast("int")
+    daily = timed.groupBy(*STATION, F.to_date("last_reported").alias("day")).agg(
+        F.count("*").alias("readings"),
+        F.count(F.when(known, 1)).alias("known"),
+        F.coalesce(F.sum(empty), F.lit(0)).alias("empty_readings"),
+        F.coalesce(F.sum(full), F.lit(0)).alias("full_readings"),
+    )
+    def share(count: str):
+        return F.when(F.col("known") > 0, F.col(count) / F.col("known"))
+
+    return daily.select(
+        *STATION, "day", "readings", "empty_readings", "full_readings",
+        share("empty_readings").alias("empty_share"), share("full_readings").alias("full_share"),
+    )

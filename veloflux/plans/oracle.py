@@ -464,3 +464,28 @@ ORACLE_SQL.update({
     "rain_prediction_week_baseline": RAIN_PREDICTION_WEEK_BASELINE_SQL,
     "rain_prediction_backfill": RAIN_PREDICTION_BACKFILL_SQL,
 })
+
+
+CITY_HOURLY_AVAILABILITY_SQL = "WITH" + _HOURLY + """
+SELECT city, updated_at, count(*) AS stations, sum(bikes) AS bikes, sum(capacity) AS capacity,
+       CASE WHEN sum(capacity) <> 0 THEN sum(bikes) / sum(capacity) END AS occupancy_rate
+FROM hourly
+GROUP BY city, updated_at
+"""
+
+STATION_STOCKOUTS_DAILY_SQL = "WITH" + _READINGS + """
+SELECT city, station_id, CAST(last_reported AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE bikes = 0) AS empty_readings,
+       count(*) FILTER (WHERE capacity > 0 AND bikes >= capacity) AS full_readings,
+       CASE WHEN count(bikes) > 0 THEN (count(*) FILTER (WHERE bikes = 0)) / count(bikes) END AS empty_share,
+       CASE WHEN count(bikes) > 0
+            THEN (count(*) FILTER (WHERE capacity > 0 AND bikes >= capacity)) / count(bikes) END AS full_share
+FROM readings
+WHERE last_reported IS NOT NULL
+GROUP BY city, station_id, CAST(last_reported AS DATE)
+"""
+
+ORACLE_SQL.update({
+    "city_hourly_availability": CITY_HOURLY_AVAILABILITY_SQL,
+    "station_stockouts_daily": STATION_STOCKOUTS_DAILY_SQL,
+})

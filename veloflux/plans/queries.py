@@ -123,6 +123,16 @@ def result_preview(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return preview(report, ["city", "station_id"], 20)
 
 
+def city_hourly_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and hour, the stations reporting and their total bikes and capacity."""
+    return occupancy.city_hourly_availability(_hourly(spark, folder))
+
+
+def station_stockouts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and day, the share of readings with no bike or no free dock."""
+    return occupancy.station_stockouts_daily(snapshots.snapshot_readings(_messages(spark, folder)))
+
+
 def hourly_table_upsert(spark: SparkSession, folder: str, split=UPSERT_SPLIT) -> DataFrame:
     """Build the hourly table from earlier messages, then upsert a later batch.
 
