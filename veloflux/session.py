@@ -24,10 +24,11 @@ REQUIRED_CONF = {
 # Settings that help at scale but do not change results. They are applied only
 # when the session has not set them itself. The landed messages are JSON that
 # Parquet compresses about 24:1, and Spark sizes input splits by compressed
-# bytes: 8 MB splits hold roughly 200 MB of JSON text per task, where the
-# default 128 MB would give a task about 3 GB to parse.
+# bytes, at most spark.sql.files.maxPartitionBytes (128 MB, about 3 GB of JSON
+# parsed as a stream) and at least the open cost of a file. A small open cost
+# lets a small input split across every core, while large inputs keep full
+# splits, so a 100 TB scan stays near a million tasks rather than ten times that.
 DEFAULT_CONF = {
-    "spark.sql.files.maxPartitionBytes": str(8 * 1024 * 1024),
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
