@@ -14,7 +14,14 @@ from veloflux.session import scratch_path
 from veloflux.sinks.store import TableStore
 from veloflux.sources.stream import read_snapshot_stream
 from veloflux.sources.tables import read_landed
-from veloflux.streaming import await_all, start_hourly, start_latest, start_tap, use_rocksdb_state
+from veloflux.streaming import (
+    await_all,
+    run_station_streams,
+    start_hourly,
+    start_latest,
+    start_tap,
+    use_rocksdb_state,
+)
 
 
 def land(df, folder, name):
@@ -143,3 +150,32 @@ def test_hourly_stream_with_rocksdb_state(spark):
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
     assert [r.bikes for r in store.read("stations").collect()] == [4.0]
+
+
+def test_station_streams_read_the_topic_once_and_match_batch(spark, arrivals, capsys):
+    folder = data_folder("sf0.001")
+    landing = scratch_path(spark, "landing")
+    store = TableStore(spark, scratch_path(spark, "store"))
+    checkpoints = scratch_path(spark, "checkpoints")
+    log = store.path("readings_log")
+
+    def run():
+        queries = run_station_streams(stream_of(spark, landing), store, checkpoints, log, available_now=True)
+        await_all(queries)
+        return queries
+
+    land(arrivals[0], landing, "a")
+    run()
+    land(arrivals[1], landing, "b")
+    land(arrivals[2], landing, "c")
+    log_query, hourly_query, latest_query = run()
+
+    assert_same_rows(rows_of(store.read("stations")), brute.hourly_availability(folder))
+    assert_same_rows(rows_of(store.read("realtime")), brute.latest_status(folder))
+    assert_same_rows(rows_of(spark.read.parquet(log)), brute.snapshot_readings(folder))
+    capsys.readouterr()
+    log_query.explain()
+    assert "from_json" in capsys.readouterr().out
+    for table_query in (hourly_query, latest_query):
+        table_query.explain()
+        assert "from_json" not in capsys.readouterr().out

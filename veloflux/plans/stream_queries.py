@@ -35,7 +35,6 @@ def run_station_streams(spark: SparkSession, folder: str) -> DataFrame:
         snapshot_stream(spark, folder),
         store,
         scratch_path(spark, "checkpoints"),
-        log_format="parquet",
         log_path=store.path("readings_log"),
         available_now=True,
     )

@@ -1,6 +1,6 @@
 """Long-running Structured Streaming queries over the snapshot stream.
 
-Three queries share one stream definition, as the station dashboard needs:
+Three queries keep the station dashboard's tables:
 
 * ``start_hourly``  - running hourly means per station, upserted into the
   ``stations`` table on each trigger (update mode, so only changed hours are
@@ -12,12 +12,13 @@ Three queries share one stream definition, as the station dashboard needs:
 * ``start_tap``     - every flattened reading appended to a log (the console by
   default, untruncated), for inspection and replay.
 
-Each query keeps its own checkpoint, so a restart resumes where it stopped
-without losing or double-counting messages. A message exported twice (same
-partition and offset) is read once: the hourly and log queries drop repeated
-(partition, offset) keys with streaming deduplication, whose state is one key
-per message. Picking the latest reading is insensitive to copies and needs no
-such state.
+Each can read the message stream itself; ``run_station_streams`` reads it once,
+into the readings log, and feeds the other two from the log. Each query keeps
+its own checkpoint, so a restart resumes where it stopped without losing or
+double-counting messages. A message exported twice (same partition and
+offset) is read once: repeated (partition, offset) keys are dropped with
+streaming deduplication, whose state is one key per message. Picking the
+latest reading is insensitive to copies and needs no such state.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from veloflux.operators.occupancy import hourly_availability
 from veloflux.operators.snapshots import READING_COLUMNS, snapshot_readings
 from veloflux.operators.status import latest_status
 from veloflux.plans.jobs import HOURLY_KEYS
+from veloflux.schemas import READING
 from veloflux.sinks.store import TableStore
 
 # Trigger intervals of the station dashboard: live status every 7 minutes,
@@ -75,19 +77,41 @@ def start_hourly(
     watermark: str | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Keep the ``stations`` table of hourly means up to date.
+    """Keep the ``stations`` table of hourly means up to date from the message stream.
 
     With ``watermark`` both state stores are bounded by event time: repeated
     readings are recognised by a key that includes their time, and hours older
     than the watermark are closed and forgotten.
     """
     if watermark:
-        readings = snapshot_readings(messages, dedupe=False).where(F.col("last_reported").isNotNull())
-        readings = readings.withWatermark("last_reported", watermark)
-        readings = readings.dropDuplicates(["partition", "offset", "pos", "last_reported"])
+        readings = snapshot_readings(messages, dedupe=False)
+        return start_hourly_from_readings(readings, store, checkpoint, trigger, available_now, watermark,
+                                          query_name, unique=False)
+    readings = snapshot_readings(unique_messages(messages), dedupe=False)
+    return start_hourly_from_readings(readings, store, checkpoint, trigger, available_now, None, query_name)
+
+
+def start_hourly_from_readings(
+    readings: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    trigger: str | None = HOURLY_TRIGGER,
+    available_now: bool = False,
+    watermark: str | None = None,
+    query_name: str | None = None,
+    unique: bool = True,
+) -> StreamingQuery:
+    """Keep the ``stations`` table up to date from a stream of readings.
+
+    ``unique`` says each reading arrives once (as from the readings log);
+    otherwise repeated readings are dropped, which needs ``watermark``.
+    """
+    if watermark:
+        readings = readings.where(F.col("last_reported").isNotNull()).withWatermark("last_reported", watermark)
+        if not unique:
+            readings = readings.dropDuplicates(["partition", "offset", "pos", "last_reported"])
         hourly = hourly_availability(readings, windowed=True)
     else:
-        readings = snapshot_readings(unique_messages(messages), dedupe=False)
         hourly = hourly_availability(readings)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -114,7 +138,21 @@ def start_latest(
     ``by="arrival"`` takes the last-arrived reading; ``by="event_time"`` the
     newest ``last_reported``, so late messages do not overwrite newer readings.
     """
-    latest = latest_status(snapshot_readings(messages, dedupe=False), by=by)
+    readings = snapshot_readings(messages, dedupe=False)
+    return start_latest_from_readings(readings, store, checkpoint, by, trigger, available_now, query_name)
+
+
+def start_latest_from_readings(
+    readings: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    by: str = "arrival",
+    trigger: str | None = LATEST_TRIGGER,
+    available_now: bool = False,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Keep the ``realtime`` table up to date from a stream of readings."""
+    latest = latest_status(readings, by=by)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         store.replace(batch, "realtime")
@@ -147,31 +185,46 @@ def start_tap(
     return _trigger(writer, trigger, available_now).start()
 
 
+def read_readings_log(spark, path: str) -> DataFrame:
+    """The readings log as a stream: each committed reading once, in commit order."""
+    return spark.readStream.schema(READING).parquet(path)
+
+
 def run_station_streams(
     messages: DataFrame,
     store: TableStore,
     checkpoint_root: str,
-    log_format: str = "console",
-    log_path: str | None = None,
+    log_path: str,
     available_now: bool = False,
     hourly_trigger: str | None = HOURLY_TRIGGER,
     latest_trigger: str | None = LATEST_TRIGGER,
     rocksdb: bool = False,
 ) -> list[StreamingQuery]:
-    """Start the hourly, live-status and log queries over one stream definition.
+    """Read the snapshot stream once and keep the hourly, live-status and log tables.
+
+    The log query parses each message once, drops repeated deliveries and
+    appends the readings to a Parquet log at ``log_path``; the file sink
+    commits each micro-batch exactly once. The hourly and live-status queries
+    stream from that log, so the JSON is parsed once however many tables are
+    kept. Each query has its own checkpoint under ``checkpoint_root``.
 
-    Each query has its own checkpoint under ``checkpoint_root``. Returns the
-    running queries; pass them to ``await_all`` to watch every one.
+    With ``available_now`` the log is brought up to date first and the two
+    table queries then consume it; otherwise all three run side by side.
+    Returns the queries; pass them to ``await_all`` to watch every one.
     ``rocksdb=True`` keeps their state in RocksDB (see ``use_rocksdb_state``).
     """
+    spark = messages.sparkSession
     if rocksdb:
-        use_rocksdb_state(messages.sparkSession)
-    return [
-        start_hourly(messages, store, os.path.join(checkpoint_root, "hourly"), hourly_trigger, available_now),
-        start_latest(messages, store, os.path.join(checkpoint_root, "latest"), "arrival", latest_trigger,
-                     available_now),
-        start_tap(messages, os.path.join(checkpoint_root, "log"), log_format, log_path, None, available_now),
-    ]
+        use_rocksdb_state(spark)
+    log = start_tap(messages, os.path.join(checkpoint_root, "log"), "parquet", log_path, None, available_now)
+    if available_now:
+        await_all([log])
+    readings = read_readings_log(spark, log_path)
+    hourly = start_hourly_from_readings(readings, store, os.path.join(checkpoint_root, "hourly"), hourly_trigger,
+                                        available_now)
+    latest = start_latest_from_readings(readings, store, os.path.join(checkpoint_root, "latest"), "arrival",
+                                        latest_trigger, available_now)
+    return [log, hourly, latest]
 
 
 def await_all(queries: list[StreamingQuery], poll_seconds: int = 5) -> None:
