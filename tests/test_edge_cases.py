@@ -194,3 +194,30 @@ def test_pack_then_read_returns_the_records(spark, chunk):
             for r in snapshots.snapshot_readings(envelope, dedupe=False).collect()]
     want = [(r.city, r.station_id, r.num_bikes_available, r.capacity, r.last_reported) for r in records.collect()]
     assert_same_rows(back, want)
+
+
+def test_clock_change_epochs_fall_in_two_hours(spark):
+    rows = [message(0, 1, "paris", [station("s", 1, 10, 1729989000), station("s", 3, 10, 1729992600)])]
+    hourly = occupancy.hourly_availability(readings_of(spark, rows)).collect()
+    assert sorted((r.updated_at, r.bikes) for r in hourly) == [
+        (dt.datetime(2024, 10, 27, 0), 1.0), (dt.datetime(2024, 10, 27, 1), 3.0)]
+
+
+def test_reading_without_time_counts_only_in_latest_status(spark):
+    rows = [message(0, 1, "lyon", [station("s", 2, 10, epoch(BASE_TIME))]),
+            message(0, 2, "lyon", [station("s", 7, 10, "not a time")])]
+    readings = readings_of(spark, rows, dedupe=False)
+    assert [r.bikes for r in occupancy.hourly_availability(readings).collect()] == [2.0]
+    latest = status.latest_status(readings).collect()
+    assert [(r.bikes, r.updated_at) for r in latest] == [(7, None)]
+
+
+def test_bad_middle_page_removes_only_its_records(spark):
+    record = {"stationcode": "1", "name": "A", "capacity": 10, "numbikesavailable": 2,
+              "coordonnees_geo": {"lat": 48.8, "lon": 2.3}, "duedate": "2024-01-29T10:15:00+01:00"}
+    rows = [page("paris", 1, "opendata", {"total_count": 3, "results": [record]}, page_offset=0),
+            page("paris", 1, "opendata", '{"total_count": 3, "resu', page_offset=100),
+            page("paris", 1, "opendata", {"total_count": 3, "results": [record]}, page_offset=200)]
+    df = pages_df(spark, rows)
+    assert sorted(r.page_offset for r in feeds.normalize(df, "paris").collect()) == [0, 200]
+    assert [(r.page_offset, r.reason) for r in feeds.page_rejects(df).collect()] == [(100, "unreadable")]
