@@ -177,7 +177,7 @@ def test_forecasts_resolve_by_code_and_keep_exact_fifty(spark):
     assert forecasts.latest_weather(pages, cities).count() == 2
 
 
-@pytest.mark.parametrize("chunk", [None, 1])
+@pytest.mark.parametrize("chunk", [None, 1, 5000])
 def test_pack_then_read_returns_the_records(spark, chunk):
     t = epoch(BASE_TIME)
     rows = [page("lyon", 5, "gbfs_information", {"data": {"stations": [
@@ -221,3 +221,13 @@ def test_bad_middle_page_removes_only_its_records(spark):
     df = pages_df(spark, rows)
     assert sorted(r.page_offset for r in feeds.normalize(df, "paris").collect()) == [0, 200]
     assert [(r.page_offset, r.reason) for r in feeds.page_rejects(df).collect()] == [(100, "unreadable")]
+
+
+def test_chunks_keep_a_small_poll_in_one_message(spark):
+    record = {"stationcode": "1", "name": "A", "capacity": 10, "numbikesavailable": 2,
+              "coordonnees_geo": {"lat": 48.8, "lon": 2.3}, "duedate": "2024-01-29T10:15:00+01:00"}
+    rows = [page("paris", 1, "opendata", {"total_count": 4, "results": [record, record]}, page_offset=0),
+            page("paris", 1, "opendata", {"total_count": 4, "results": [record, record]}, page_offset=2)]
+    records = feeds.normalize(pages_df(spark, rows), "paris")
+    assert [r.n_stations for r in snapshots.pack_snapshots(records, chunk_size=5000).collect()] == [4]
+    assert sorted(r.n_stations for r in snapshots.pack_snapshots(records, chunk_size=3).collect()) == [1, 3]

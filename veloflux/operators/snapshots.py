@@ -108,9 +108,10 @@ def pack_snapshots(records: DataFrame, chunk_size: int | None = None) -> DataFra
     n_stations.
 
     A message holds a whole poll of a city, so its size follows the number of
-    stations a city has. ``chunk_size`` splits a poll into messages of at most
-    that many records of one page each, for feeds too large for one message;
-    readers treat them like any other message.
+    stations a city has. ``chunk_size`` bounds it: records are numbered by
+    their place in the poll (``page_offset`` is the record offset of a page),
+    and each run of ``chunk_size`` of them becomes one message. A poll within
+    the bound stays one message; readers treat extra messages like any other.
     """
     element = F.struct(
         "page_offset",
@@ -125,7 +126,7 @@ def pack_snapshots(records: DataFrame, chunk_size: int | None = None) -> DataFra
     )
     keys = [F.col("poll_id"), F.col("city")]
     if chunk_size:
-        keys += [F.col("page_offset"), F.floor(F.col("pos") / chunk_size).alias("chunk")]
+        keys.append(F.floor((F.col("page_offset") + F.col("pos")) / chunk_size).alias("chunk"))
     grouped = records.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias("elements"))
     stations = F.transform("elements", lambda e: e.dropFields("page_offset", "pos"))
     return grouped.select(

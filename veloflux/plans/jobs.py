@@ -34,6 +34,9 @@ from veloflux.sinks.messages import publish_snapshots
 from veloflux.sinks.store import TableStore
 
 HOURLY_KEYS = ["city", "station_id", "updated_at"]
+# Records per published message: about 150 bytes each, so a message stays
+# under a message queue's usual 1 MB limit however many stations a city has.
+MESSAGE_RECORDS = 5000
 DAILY_KEYS = ["city", "station_id", "updated_at"]
 
 
@@ -51,7 +54,7 @@ def ingest_station_feeds(
     store: TableStore,
     messages_path: str,
     fmt: str = "parquet",
-    chunk_size: int | None = None,
+    chunk_size: int | None = MESSAGE_RECORDS,
     **sink_options: str,
 ) -> DataFrame:
     """Raw pages to canonical records, quarantines and snapshot messages.
