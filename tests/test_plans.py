@@ -24,7 +24,10 @@ def test_no_python_evaluation(spark, name):
 
 def test_scan_reads_only_needed_columns(spark):
     plan = plan_of(queries.hourly_availability(spark, data_folder("sf0.001")))
-    assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan
+    schemas = [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]]
+    read = {field.split(":")[0] for schema in schemas for field in schema.split(",")}
+    # The row position used to tell copies apart comes with the scan; no other column is read.
+    assert read <= {"value", "partition", "offset", "_tmp_metadata_row_index"}, schemas
 
 
 def test_daily_read_prunes_days_and_pushes_time_filter(spark):

@@ -13,7 +13,9 @@ ISO times are read at their wall-clock value with the offset cut off, unless
 ``honor_offset`` is set, which reads the true instant.
 
 Landed pages may be duplicated (same poll, city, feed and page offset); the
-copies are identical and collapse after flattening, on the small record rows.
+copies are identical, and all but one are dropped before parsing (see
+``operators.copies``), or the records are made distinct when the pages do not
+carry their input positions.
 """
 
 from __future__ import annotations
@@ -26,8 +28,12 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 from veloflux.functions import epoch_to_ts, is_json_object, iso_local_to_ts, iso_to_ts, loose_int, parse_json
 from veloflux.functions.json import explode_array, parse_once
+from veloflux.operators.copies import drop_copies
 from veloflux.schemas import CORRUPT_COLUMN
 
+# Landed rows equal in these columns are copies of one page.
+PAGE_KEY = ["poll_id", "city", "feed", "page_offset"]
+
 RECORD_COLUMNS = [
     "poll_id",
     "city",
@@ -122,6 +128,9 @@ def opendata_records(pages: DataFrame, dialects: dict[str, Dialect] | None = Non
         StructField(CORRUPT_COLUMN, StringType(), True),
     ])
     chosen = pages.where((F.col("feed") == "opendata") & F.col("city").isin(list(dialects)))
+    unique = drop_copies(chosen, PAGE_KEY)
+    if unique is not None:
+        chosen = unique
     generator, present = explode_array(parse_json(F.col("body"), body_schema)["results"], ("pos", "r"))
     flat = chosen.select("poll_id", "city", "page_offset", generator).where(present)
 
@@ -151,7 +160,7 @@ def opendata_records(pages: DataFrame, dialects: dict[str, Dialect] | None = Non
         _pick(dialects, lambda d: loose_int(field(d.bikes))).alias("num_bikes_available"),
         _pick(dialects, reported).alias("last_reported"),
     )
-    return records.distinct()
+    return records if unique is not None else records.distinct()
 
 
 def normalize(pages: DataFrame, city: str, dialect: Dialect | None = None, honor_offset: bool = False) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from veloflux.functions import encode_json, epoch_text, epoch_to_ts, is_json_object, parse_json, utf8_text
 from veloflux.functions.json import explode_array, parse_once
+from veloflux.operators.copies import drop_copies
 from veloflux.schemas import SNAPSHOT_BODY
 
 READING_COLUMNS = ["partition", "offset", "pos", "city", "station_id", "bikes", "capacity", "last_reported"]
@@ -62,9 +63,16 @@ def snapshot_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     seconds, fraction dropped; millisecond or ISO times are NULL. A broken
     message yields nothing; a mistyped field only blanks that field.
 
-    ``dedupe=False`` keeps copies of exported messages; use it only where
-    copies cannot change the result (picking the latest reading).
+    Copies of an exported message count once: they are dropped before
+    parsing when the messages carry their input positions, else the readings
+    are made distinct. ``dedupe=False`` keeps copies; use it only where they
+    cannot change the result (picking the latest reading).
     """
+    exact = False
+    if dedupe:
+        unique = drop_copies(messages, ["partition", "offset"])
+        if unique is not None:
+            messages, exact = unique, True
     generator, present = explode_array(F.col("m.stations"), ("pos", "s"))
     flat = _parsed(messages).select("partition", "offset", F.col("m.city").alias("city"), generator).where(present)
     readings = flat.select(
@@ -77,7 +85,7 @@ def snapshot_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("s.capacity").alias("capacity"),
         epoch_to_ts(F.col("s.last_reported")).alias("last_reported"),
     )
-    return readings.distinct() if dedupe else readings
+    return readings.distinct() if dedupe and not exact else readings
 
 
 def snapshot_rejects(messages: DataFrame) -> DataFrame:

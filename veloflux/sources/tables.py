@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veloflux.schemas import LANDED_TABLES
 from veloflux.session import prepare
@@ -20,8 +21,18 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read landed table ``name`` (snapshots, feed_pages, forecast_pages, city_codes)."""
+def read_landed(spark: SparkSession, folder: str, name: str, positions: bool = True) -> DataFrame:
+    """Read landed table ``name`` (snapshots, feed_pages, forecast_pages, city_codes).
+
+    With ``positions`` each row also carries ``source_file`` and ``source_row``,
+    its place in the input, which lets copies of a row be told apart without a
+    shuffle (see ``operators.copies``). Unused, they are pruned from the scan.
+    """
     prepare(spark)
     schema = LANDED_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    table = spark.read.schema(schema).parquet(table_path(folder, name))
+    if not positions:
+        return table
+    return table.select(
+        "*", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.row_index").alias("source_row")
+    )
