@@ -179,3 +179,14 @@ def test_station_streams_read_the_topic_once_and_match_batch(spark, arrivals, ca
     for table_query in (hourly_query, latest_query):
         table_query.explain()
         assert "from_json" not in capsys.readouterr().out
+
+
+def test_bounded_deduplication_catches_close_copies(spark):
+    t = epoch(BASE_TIME)
+    one = message(0, 7, "lyon", [station("s1", 2, 10, t)])
+    landing = scratch_path(spark, "landing")
+    log = scratch_path(spark, "log")
+    land(messages_df(spark, [one, one, message(0, 8, "lyon", [station("s1", 8, 10, t)])]), landing, "a")
+    await_all([start_tap(stream_of(spark, landing), scratch_path(spark, "ck"), fmt="parquet", path=log,
+                         available_now=True, dedupe_within="1 day")])
+    assert sorted(r.offset for r in spark.read.parquet(log).collect()) == [7, 8]

@@ -63,8 +63,16 @@ def _trigger(writer, trigger: str | None, available_now: bool):
     return writer
 
 
-def unique_messages(messages: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message (same partition and offset)."""
+def unique_messages(messages: DataFrame, within: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a message (same partition and offset).
+
+    By default every key is remembered, so a copy is caught however late it
+    comes (state: one key per message). ``within`` (such as ``"1 day"``)
+    remembers keys only that long after their broker timestamp, which bounds
+    the state; a copy delivered later than that is no longer caught.
+    """
+    if within:
+        return messages.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["partition", "offset"])
     return messages.dropDuplicates(["partition", "offset"])
 
 
@@ -172,9 +180,13 @@ def start_tap(
     trigger: str | None = None,
     available_now: bool = False,
     query_name: str | None = None,
+    dedupe_within: str | None = None,
 ) -> StreamingQuery:
-    """Append every reading to a log sink: the console (untruncated) or files at ``path``."""
-    readings = snapshot_readings(unique_messages(messages), dedupe=False).select(*READING_COLUMNS)
+    """Append every reading to a log sink: the console (untruncated) or files at ``path``.
+
+    ``dedupe_within`` bounds the memory of delivered messages (see ``unique_messages``).
+    """
+    readings = snapshot_readings(unique_messages(messages, dedupe_within), dedupe=False).select(*READING_COLUMNS)
     writer = readings.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
     if fmt == "console":
         writer = writer.option("truncate", "false")
@@ -199,6 +211,7 @@ def run_station_streams(
     hourly_trigger: str | None = HOURLY_TRIGGER,
     latest_trigger: str | None = LATEST_TRIGGER,
     rocksdb: bool = False,
+    dedupe_within: str | None = None,
 ) -> list[StreamingQuery]:
     """Read the snapshot stream once and keep the hourly, live-status and log tables.
 
@@ -211,12 +224,14 @@ def run_station_streams(
     With ``available_now`` the log is brought up to date first and the two
     table queries then consume it; otherwise all three run side by side.
     Returns the queries; pass them to ``await_all`` to watch every one.
-    ``rocksdb=True`` keeps their state in RocksDB (see ``use_rocksdb_state``).
+    ``rocksdb=True`` keeps their state in RocksDB (see ``use_rocksdb_state``);
+    ``dedupe_within`` bounds the log query's memory of delivered messages.
     """
     spark = messages.sparkSession
     if rocksdb:
         use_rocksdb_state(spark)
-    log = start_tap(messages, os.path.join(checkpoint_root, "log"), "parquet", log_path, None, available_now)
+    log = start_tap(messages, os.path.join(checkpoint_root, "log"), "parquet", log_path, None, available_now,
+                    dedupe_within=dedupe_within)
     if available_now:
         await_all([log])
     readings = read_readings_log(spark, log_path)
