@@ -6,7 +6,7 @@ is stored and the plan is not run twice). Run dates are parameters, never the
 wall clock.
 
 * ``ingest_station_feeds`` - raw feed pages to canonical records, quarantine
-  tables, and one snapshot message per city and poll.
+  tables, and snapshot messages keyed by city.
 * ``run_daily``            - yesterday's occupancy report into ``daily``.
 * ``run_daily_backfill``   - the daily report for a range of run dates.
 * ``refresh_weather``      - the latest usable forecast run into ``weather``.
@@ -25,19 +25,23 @@ from veloflux.functions.time import day_bounds, utc_timestamp
 from veloflux.operators.feeds import DIALECTS, opendata_records, page_rejects
 from veloflux.operators.forecasts import forecast_rejects, latest_weather
 from veloflux.operators.gbfs import GBFS_CITIES, merge_gbfs, orphan_status
-from veloflux.operators.occupancy import daily_occupancy, daily_occupancy_range, station_baseline
 from veloflux.operators.joins import join_on_keys
-from veloflux.operators.occupancy import hourly_availability
+from veloflux.operators.occupancy import (
+    daily_occupancy,
+    daily_occupancy_range,
+    hourly_availability,
+    station_baseline,
+)
 from veloflux.operators.prediction import predict
 from veloflux.operators.snapshots import pack_snapshots, snapshot_readings
 from veloflux.sinks.messages import publish_snapshots
 from veloflux.sinks.store import TableStore
 
 HOURLY_KEYS = ["city", "station_id", "updated_at"]
+DAILY_KEYS = ["city", "station_id", "updated_at"]
 # Records per published message: about 150 bytes each, so a message stays
 # under a message queue's usual 1 MB limit however many stations a city has.
 MESSAGE_RECORDS = 5000
-DAILY_KEYS = ["city", "station_id", "updated_at"]
 
 
 def station_records(pages: DataFrame, honor_offset: bool = False) -> DataFrame:
@@ -61,8 +65,9 @@ def ingest_station_feeds(
 
     Writes ``feed_rejects`` (unreadable pages) and ``gbfs_orphans`` (status
     without information) to the store, publishes one message per city and
-    poll to ``messages_path`` (or a topic with ``fmt="kafka"``), and returns
-    the canonical records.
+    poll (a poll of more than ``chunk_size`` records takes several) to
+    ``messages_path`` (or a topic with ``fmt="kafka"``), and returns the
+    canonical records.
     """
     store.replace(page_rejects(pages), "feed_rejects")
     store.replace(orphan_status(pages, GBFS_CITIES), "gbfs_orphans")
@@ -131,9 +136,8 @@ def refresh_weather(pages: DataFrame, cities: DataFrame, store: TableStore) -> D
     """
     store.replace(forecast_rejects(pages, cities), "forecast_rejects")
     weather = latest_weather(pages, cities)
-    staged = store.path("weather_staged")
-    weather.write.mode("overwrite").parquet(staged)
-    fresh = store.spark.read.schema(weather.schema).parquet(staged)
+    store.replace(weather, "weather_staged")
+    fresh = store.read("weather_staged", schema=weather.schema)
     if not fresh.isEmpty():
         store.replace(fresh, "weather")
     return store.read("weather")
