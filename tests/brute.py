@@ -494,3 +494,17 @@ def station_stockouts_daily(folder):
         out.append((c, s, d, len(v), empty, full, empty / len(known) if known else None,
                     full / len(known) if known else None))
     return out
+
+
+def station_flow_hourly(folder):
+    by_station = defaultdict(list)
+    for part, off, pos, city, sid, bikes, cap, t in snapshot_readings(folder):
+        if t is not None and bikes is not None:
+            by_station[(city, sid)].append(((t, off, pos, part), bikes))
+    hours = defaultdict(list)
+    for (city, sid), seq in by_station.items():
+        seq.sort(key=lambda x: x[0])
+        for (_, prev), (key, cur) in zip(seq, seq[1:]):
+            hours[(city, sid, hour(key[0]))].append(cur - prev)
+    return [(c, s, h, sum(max(d, 0) for d in v), sum(max(-d, 0) for d in v), sum(v), sum(1 for d in v if d))
+            for (c, s, h), v in hours.items()]

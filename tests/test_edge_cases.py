@@ -231,3 +231,16 @@ def test_chunks_keep_a_small_poll_in_one_message(spark):
     records = feeds.normalize(pages_df(spark, rows), "paris")
     assert [r.n_stations for r in snapshots.pack_snapshots(records, chunk_size=5000).collect()] == [4]
     assert sorted(r.n_stations for r in snapshots.pack_snapshots(records, chunk_size=3).collect()) == [1, 3]
+
+
+def test_flow_follows_event_time_across_hours(spark):
+    def at(minutes):
+        return epoch(BASE_TIME + dt.timedelta(minutes=minutes))
+
+    rows = [message(0, 1, "lyon", [station("s", 5, 20, at(50))]),
+            message(0, 2, "lyon", [station("s", 3, 20, at(70))]),
+            message(0, 3, "lyon", [station("s", 6, 20, at(80))]),
+            message(0, 4, "lyon", [station("s", 4, 20, at(55))])]
+    flow = occupancy.station_flow_hourly(readings_of(spark, rows)).collect()
+    got = sorted((r.updated_at.hour, r.returned, r.taken, r.net, r.changes) for r in flow)
+    assert got == [(10, 0, 1, -1, 1), (11, 3, 1, 2, 2)]

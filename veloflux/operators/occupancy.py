@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veloflux.functions import day_bounds, hour_start, utc_timestamp
@@ -162,3 +162,42 @@ def station_stockouts_daily(readings: DataFrame) -> DataFrame:
         *STATION, "day", "readings", "empty_readings", "full_readings",
         share("empty_readings").alias("empty_share"), share("full_readings").alias("full_share"),
     )
+
+
+def station_flow_hourly(readings: DataFrame) -> DataFrame:
+    """Bikes taken and returned per station and hour, from consecutive readings.
+
+    Readings with a time and a bike count are put in event-time order (ties
+    by arrival); each change from one reading to the next counts in the hour
+    of the later reading: a rise as bikes returned, a fall as bikes taken.
+    Columns: city, station_id, updated_at (hour), returned, taken, net,
+    changes (readings that differ from the one before). Hours without a
+    preceding reading of the station give no row.
+
+    No window spans a station's whole history: differences are taken within
+    each station-hour, and the first reading of an hour is compared with the
+    last of the station's previous hour through a window over one summary
+    row per station-hour.
+    """
+    counted = readings.where(F.col("last_reported").isNotNull() & F.col("bikes").isNotNull())
+    counted = counted.withColumn("updated_at", hour_start(F.col("last_reported")))
+    order = [F.col("last_reported"), F.col("offset"), F.col("pos"), F.col("partition")]
+    in_hour = Window.partitionBy(*STATION, "updated_at").orderBy(*order)
+    within = counted.select(
+        *STATION, "updated_at", (F.col("bikes") - F.lag("bikes").over(in_hour)).alias("delta")
+    ).where(F.col("delta").isNotNull())
+    rank = F.struct(*order)
+    ends = counted.groupBy(*STATION, "updated_at").agg(
+        F.min_by("bikes", rank).alias("first"), F.max_by("bikes", rank).alias("last")
+    )
+    hours = Window.partitionBy(*STATION).orderBy("updated_at")
+    across = ends.select(
+        *STATION, "updated_at", (F.col("first") - F.lag("last").over(hours)).alias("delta")
+    ).where(F.col("delta").isNotNull())
+    delta = F.col("delta")
+    return within.unionByName(across).groupBy(*STATION, "updated_at").agg(
+        F.sum(F.greatest(delta, F.lit(0))).cast("long").alias("returned"),
+        F.sum(F.greatest(-delta, F.lit(0))).cast("long").alias("taken"),
+        F.sum(delta).cast("long").alias("net"),
+        F.count(F.when(delta != 0, 1)).alias("changes"),
+    )

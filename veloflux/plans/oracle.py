@@ -489,3 +489,24 @@ ORACLE_SQL.update({
     "city_hourly_availability": CITY_HOURLY_AVAILABILITY_SQL,
     "station_stockouts_daily": STATION_STOCKOUTS_DAILY_SQL,
 })
+
+
+STATION_FLOW_HOURLY_SQL = "WITH" + _READINGS + """,
+ordered AS (
+    SELECT city, station_id, last_reported,
+           bikes - lag(bikes) OVER (PARTITION BY city, station_id
+                                    ORDER BY last_reported, "offset", pos, "partition") AS delta
+    FROM readings
+    WHERE last_reported IS NOT NULL AND bikes IS NOT NULL
+)
+SELECT city, station_id, date_trunc('hour', last_reported) AS updated_at,
+       CAST(sum(greatest(delta, 0)) AS BIGINT) AS returned,
+       CAST(sum(greatest(-delta, 0)) AS BIGINT) AS taken,
+       CAST(sum(delta) AS BIGINT) AS net,
+       count(*) FILTER (WHERE delta <> 0) AS changes
+FROM ordered
+WHERE delta IS NOT NULL
+GROUP BY city, station_id, date_trunc('hour', last_reported)
+"""
+
+ORACLE_SQL["station_flow_hourly"] = STATION_FLOW_HOURLY_SQL

@@ -133,6 +133,11 @@ def station_stockouts_daily(spark: SparkSession, folder: str) -> DataFrame:
     return occupancy.station_stockouts_daily(snapshots.snapshot_readings(_messages(spark, folder)))
 
 
+def station_flow_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes taken and returned per station and hour, from consecutive readings."""
+    return occupancy.station_flow_hourly(snapshots.snapshot_readings(_messages(spark, folder)))
+
+
 def hourly_table_upsert(spark: SparkSession, folder: str, split=UPSERT_SPLIT) -> DataFrame:
     """Build the hourly table from earlier messages, then upsert a later batch.
 
