@@ -510,3 +510,18 @@ GROUP BY city, station_id, date_trunc('hour', last_reported)
 """
 
 ORACLE_SQL["station_flow_hourly"] = STATION_FLOW_HOURLY_SQL
+
+
+_RECORDS_TRUE_TIME = "WITH" + _GBFS + ",\nrecords AS (" + "\nUNION ALL".join(
+    _paged_select(city, true_time=True) for city in _DIALECT_PATHS
+) + "\nUNION ALL SELECT * FROM merged\n)"
+
+FEED_HOURLY_TRUE_TIME_SQL = _RECORDS_TRUE_TIME + """
+SELECT city, station_id, date_trunc('hour', last_reported) AS updated_at,
+       avg(num_bikes_available) AS bikes, avg(capacity) AS capacity
+FROM records
+WHERE last_reported IS NOT NULL
+GROUP BY city, station_id, date_trunc('hour', last_reported)
+"""
+
+ORACLE_SQL["feed_hourly_true_time"] = FEED_HOURLY_TRUE_TIME_SQL
