@@ -28,9 +28,13 @@ def read_landed(spark: SparkSession, folder: str, name: str, positions: bool = T
     its place in the input, which lets copies of a row be told apart without a
     shuffle (see ``operators.copies``). Unused, they are pruned from the scan.
     """
+    return read_landed_at(spark, table_path(folder, name), name, positions)
+
+
+def read_landed_at(spark: SparkSession, path: str, name: str, positions: bool = True) -> DataFrame:
+    """Read landed table ``name`` from ``path`` (a Parquet file or folder); see ``read_landed``."""
     prepare(spark)
-    schema = LANDED_TABLES[name]
-    table = spark.read.schema(schema).parquet(table_path(folder, name))
+    table = spark.read.schema(LANDED_TABLES[name]).parquet(path)
     if not positions:
         return table
     return table.select(
