@@ -41,7 +41,6 @@ from veloflux.sinks.store import TableStore
 LATEST_TRIGGER = "7 minutes"
 HOURLY_TRIGGER = "10 minutes"
 
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -112,7 +111,8 @@ def start_hourly_from_readings(
     """Keep the ``stations`` table up to date from a stream of readings.
 
     ``unique`` says each reading arrives once (as from the readings log);
-    otherwise repeated readings are dropped, which needs ``watermark``.
+    otherwise repeated readings are dropped: with ``watermark`` by a key that
+    includes their time, so the state is bounded, else by position alone.
     """
     if watermark:
         readings = readings.where(F.col("last_reported").isNotNull()).withWatermark("last_reported", watermark)
@@ -120,6 +120,8 @@ def start_hourly_from_readings(
             readings = readings.dropDuplicates(["partition", "offset", "pos", "last_reported"])
         hourly = hourly_availability(readings, windowed=True)
     else:
+        if not unique:
+            readings = readings.dropDuplicates(["partition", "offset", "pos"])
         hourly = hourly_availability(readings)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
