@@ -508,3 +508,17 @@ def station_flow_hourly(folder):
             hours[(city, sid, hour(key[0]))].append(cur - prev)
     return [(c, s, h, sum(max(d, 0) for d in v), sum(max(-d, 0) for d in v), sum(v), sum(1 for d in v if d))
             for (c, s, h), v in hours.items()]
+
+
+def stale_readings(folder, bound=86400):
+    received = {(m["partition"], m["offset"]): naive(m["timestamp"]) for m in messages(folder)}
+    out = []
+    for part, off, pos, city, sid, bikes, cap, t in snapshot_readings(folder):
+        if t is None:
+            continue
+        at = received[(part, off)]
+        epoch0 = dt.datetime(1970, 1, 1)
+        lag = int((at - epoch0).total_seconds() // 1) - int((t - epoch0).total_seconds())
+        if lag > bound:
+            out.append((part, off, pos, city, sid, t, at, lag))
+    return out

@@ -22,13 +22,14 @@ from veloflux.schemas import SNAPSHOT_BODY
 READING_COLUMNS = ["partition", "offset", "pos", "city", "station_id", "bikes", "capacity", "last_reported"]
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """partition, offset, key, value flags, and the parsed body ``m``."""
+def _parsed(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """partition, offset, key, ``carry`` columns, value flags, and the parsed body ``m``."""
     text = utf8_text(F.col("value"))
     return messages.select(
         "partition",
         "offset",
         "key",
+        *carry,
         parse_once(
             F.col("value").isNull().alias("value_is_null"),
             text.alias("text"),
@@ -54,7 +55,7 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def snapshot_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def snapshot_readings(messages: DataFrame, dedupe: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """One reading per station element of each message.
 
     Columns: partition, offset, pos (element index), city (the message's),
@@ -66,7 +67,8 @@ def snapshot_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     Copies of an exported message count once: they are dropped before
     parsing when the messages carry their input positions, else the readings
     are made distinct. ``dedupe=False`` keeps copies; use it only where they
-    cannot change the result (picking the latest reading).
+    cannot change the result (picking the latest reading). ``carry`` names
+    message columns (such as ``timestamp``) to keep on each reading.
     """
     exact = False
     if dedupe:
@@ -74,7 +76,9 @@ def snapshot_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         if unique is not None:
             messages, exact = unique, True
     generator, present = explode_array(F.col("m.stations"), ("pos", "s"))
-    flat = _parsed(messages).select("partition", "offset", F.col("m.city").alias("city"), generator).where(present)
+    flat = _parsed(messages, carry).select(
+        "partition", "offset", *carry, F.col("m.city").alias("city"), generator
+    ).where(present)
     readings = flat.select(
         "partition",
         "offset",
@@ -84,6 +88,7 @@ def snapshot_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("s.num_bikes_available").alias("bikes"),
         F.col("s.capacity").alias("capacity"),
         epoch_to_ts(F.col("s.last_reported")).alias("last_reported"),
+        *carry,
     )
     return readings.distinct() if dedupe and not exact else readings
 
@@ -144,3 +149,21 @@ def pack_snapshots(records: DataFrame, chunk_size: int | None = None) -> DataFra
         encode_json(F.struct(stations.alias("stations"), F.col("city"))).alias("value"),
         F.size("elements").alias("n_stations"),
     )
+
+
+def stale_readings(messages: DataFrame, bound_seconds: int = 86400) -> DataFrame:
+    """Readings whose time trails the message's arrival by more than ``bound_seconds``.
+
+    A station that stops updating keeps sending its old ``last_reported``;
+    this lists each such reading with the broker time of its message and the
+    lag in seconds. Readings without a time are not judged. Columns:
+    partition, offset, pos, city, station_id, last_reported, received_at,
+    lag_seconds.
+    """
+    readings = snapshot_readings(messages, carry=("timestamp",))
+    lag = F.unix_seconds(F.col("timestamp")) - F.unix_seconds(F.col("last_reported"))
+    stale = readings.where(F.col("last_reported").isNotNull() & (lag > bound_seconds))
+    return stale.select(
+        "partition", "offset", "pos", "city", "station_id", "last_reported",
+        F.col("timestamp").alias("received_at"), lag.alias("lag_seconds"),
+    )

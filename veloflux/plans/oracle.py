@@ -13,15 +13,15 @@ from __future__ import annotations
 # Messages of the export, copies collapsed, with the body as checked UTF-8 text.
 _MESSAGES = """
 messages AS (
-    SELECT DISTINCT "partition", "offset", "key", "value" FROM snapshots
+    SELECT DISTINCT "partition", "offset", "key", "value", "timestamp" FROM snapshots
 ),
 decoded AS (
-    SELECT "partition", "offset", "key", "value",
+    SELECT "partition", "offset", "key", "value", "timestamp",
            try(decode("value")) AS txt
     FROM messages
 ),
 objects AS (
-    SELECT "partition", "offset", txt::JSON AS j
+    SELECT "partition", "offset", "timestamp", txt::JSON AS j
     FROM decoded
     WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
 )"""
@@ -29,7 +29,7 @@ objects AS (
 # One reading per station element, with strict integers and epoch-second times.
 _READINGS = _MESSAGES + """,
 elements AS (
-    SELECT "partition", "offset",
+    SELECT "partition", "offset", "timestamp",
            json_extract_string(j, '$.city') AS city,
            unnest(json_extract(j, '$.stations[*]')) AS e,
            generate_subscripts(json_extract(j, '$.stations[*]'), 1) - 1 AS pos
@@ -44,7 +44,8 @@ readings AS (
            CASE WHEN json_type(e, '$.capacity') IN ('UBIGINT', 'BIGINT')
                 THEN TRY_CAST(json_extract(e, '$.capacity')::VARCHAR AS INTEGER) END AS capacity,
            make_timestamp(CAST(trunc(TRY_CAST(json_extract_string(e, '$.last_reported') AS DECIMAL(38, 27)))
-                               AS BIGINT) * 1000000) AS last_reported
+                               AS BIGINT) * 1000000) AS last_reported,
+           timezone('UTC', "timestamp") AS received_at
     FROM elements
 )"""
 
@@ -525,3 +526,14 @@ GROUP BY city, station_id, date_trunc('hour', last_reported)
 """
 
 ORACLE_SQL["feed_hourly_true_time"] = FEED_HOURLY_TRUE_TIME_SQL
+
+
+STALE_READINGS_SQL = "WITH" + _READINGS + """
+SELECT "partition", "offset", pos, city, station_id, last_reported, received_at,
+       CAST(floor(epoch(received_at)) AS BIGINT) - CAST(epoch(last_reported) AS BIGINT) AS lag_seconds
+FROM readings
+WHERE last_reported IS NOT NULL
+  AND CAST(floor(epoch(received_at)) AS BIGINT) - CAST(epoch(last_reported) AS BIGINT) > 86400
+"""
+
+ORACLE_SQL["stale_readings"] = STALE_READINGS_SQL

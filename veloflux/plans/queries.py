@@ -138,6 +138,11 @@ def station_flow_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return occupancy.station_flow_hourly(snapshots.snapshot_readings(_messages(spark, folder)))
 
 
+def stale_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings more than a day older than the arrival of their message."""
+    return snapshots.stale_readings(_messages(spark, folder))
+
+
 def hourly_table_upsert(spark: SparkSession, folder: str, split=UPSERT_SPLIT) -> DataFrame:
     """Build the hourly table from earlier messages, then upsert a later batch.
 
