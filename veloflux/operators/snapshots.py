@@ -156,7 +156,7 @@ def stale_readings(messages: DataFrame, bound_seconds: int = 86400) -> DataFrame
 
     A station that stops updating keeps sending its old ``last_reported``;
     this lists each such reading with the broker time of its message and the
-    lag in seconds. Readings without a time are not judged. Columns:
+    lag in seconds. Readings without a time are left out. Columns:
     partition, offset, pos, city, station_id, last_reported, received_at,
     lag_seconds.
     """
