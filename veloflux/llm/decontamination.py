@@ -20,11 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veloflux.llm.bit_table import bit_table, may_hold, narrow_join
 from veloflux.llm.storage import TEXT_KEY, stored, text_key
 
 MASKS = ["110110111", "111011011", "101111101"]
 SPAN = len(MASKS[0])
-BIT_WORDS = 1 << 16
 SPACE = "[\\x20\\x09-\\x0D]+"
 
 
@@ -37,11 +37,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float =
         ),
         "benchmark-seeds",
     )
-    bits = _bit_table(seeds).scalar()
+    bits = bit_table(seeds)
     hashes = _masked()
-    maybe = _may_hold(bits, hashes[0])
+    maybe = may_hold(bits, hashes[0])
     for hashed in hashes[1:]:
-        maybe |= _may_hold(bits, hashed)
+        maybe |= may_hold(bits, hashed)
     hits = (
         _windows(documents.select(*text_key(), _words("text").alias("words")), TEXT_KEY)
         .where(maybe)
@@ -57,7 +57,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float =
 
 def _compared(hits: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
     """Text key, item_id, first_word and the share of the item's words that the text has in place, over all of its hits."""
-    texts = documents.select(*text_key(), "text").join(hits.select(*TEXT_KEY).distinct(), TEXT_KEY, "left_semi")
+    texts = narrow_join(documents.select(*text_key(), "text"), hits.select(*TEXT_KEY).distinct(), TEXT_KEY)
     around = hits.join(items, "item_id").join(texts.dropDuplicates(TEXT_KEY), TEXT_KEY)
     around = around.select(
         *TEXT_KEY, "item_id", "shift", _words("item_text").alias("wanted"), _words("text").alias("words")
@@ -79,15 +79,6 @@ def _compared(hits: DataFrame, items: DataFrame, documents: DataFrame) -> DataFr
     )
 
 
-def _bit_table(seeds: DataFrame) -> DataFrame:
-    """One row with BIT_WORDS 64-bit words, in which two bits are set for every hash."""
-    places = F.array(*[F.struct(word.alias("word"), bit.alias("bit")) for word, bit in _places(F.col("hash"))])
-    used = seeds.select(F.inline(places)).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-    table = seeds.sparkSession.range(BIT_WORDS).join(used, F.col("id") == F.col("word"), "left")
-    rows = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
-    return table.agg(rows.getField("bits").alias("bits"))
-
-
 def _words(text: str) -> Column:
     return F.split(F.btrim(F.lower(text), F.lit(" \t\n\x0b\x0c\r")), SPACE)
 
@@ -102,17 +93,3 @@ def _windows(texts: DataFrame, keys: list[str]) -> DataFrame:
 
 def _masked() -> list[Column]:
     return [F.xxhash64(*[F.col(f"window.w{i}") for i in range(SPAN) if mask[i] == "1"]) for mask in MASKS]
-
-
-def _places(hashed: Column) -> list[tuple[Column, Column]]:
-    """Two (index of a 64-bit word, bit in it) pairs of the bit table for a hash."""
-    return [
-        (F.shiftrightunsigned(hashed, by).bitwiseAND(F.lit(BIT_WORDS - 1)), F.shiftrightunsigned(hashed, by + 16).bitwiseAND(F.lit(63)).cast("int"))
-        for by in (0, 24)
-    ]
-
-
-def _may_hold(bits: Column, hashed: Column) -> Column:
-    """False only if the table proves that no benchmark window has this hash."""
-    tests = [F.getbit(F.get(bits, word.cast("int")), bit) == 1 for word, bit in _places(hashed)]
-    return tests[0] & tests[1]

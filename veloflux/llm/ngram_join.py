@@ -14,7 +14,7 @@ are indexed. The steps:
    expanded to members and verified. This joins large families of near copies with one
    comparison per member.
 4. Groups that still are in different components, but share a list, are
-   compared as pairs. A 256-bit parity signature bounds the sets' difference from
+   compared as pairs. A parity signature bounds the sets' difference from
    below, so hopeless pairs never reach the exact check.
 
 The result is exact: no pair of different components that could link is skipped.
@@ -35,12 +35,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veloflux.llm import words as W
+from veloflux.llm.bit_table import narrow_join
 from veloflux.llm.components import components
 from veloflux.llm.storage import stored
 
 ORDER_BUCKETS = 1 << 18
 SET = ["n_shingles", "set_1", "set_2"]
-BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
+SIGNATURE_BITS = 1024
+BITS = [f"bits_{i}" for i in range(SIGNATURE_BITS // 64)]
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
@@ -65,8 +67,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, percent: int =
     index = filled.join(heads, filled.doc_id == heads.group, "left_semi").select(
         F.explode("prefix").alias("shingle"), F.col("doc_id").alias("group"), "n_shingles"
     )
-    common = index.groupBy("shingle").count().where("count > 1").select("shingle")
-    index = stored(index.join(common, "shingle"), "shingle-index")
+    common = stored(index.groupBy("shingle").count().where("count > 1").select("shingle"), "common-shingles")
+    index = stored(narrow_join(index, common, ["shingle"]), "shingle-index")
 
     band = F.floor(F.log(F.col("n_shingles")) / -F.log(F.lit(percent / 100))).alias("band")
     banded = index.select("shingle", "group", band)
@@ -130,14 +132,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, shingle_
         nodes.alias("y"), (F.col("b") == F.col("y.id")) & _may_link("x", "y", percent)
     )
     pairs = stored(pairs.select("a", "b"), "shingle-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = documents.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
-    sets = sets.dropDuplicates(["id"])
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b"
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "shingle-wanted")
+    texts = stored(narrow_join(documents, wanted, ["doc_id"]).groupBy("doc_id").agg(F.min("text").alias("text")), "shingle-texts")
+    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a").join(
+        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b"
     )
-    shared = F.size(F.array_intersect("one", "two"))
-    return stored(both.where(shared * (100 + percent) >= (F.size("one") + F.size("two")) * percent).select("a", "b"), "shingle-links")
+    return stored(both.select("a", "b", "one", "two").mapInArrow(_linked(shingle_words, percent), "a long, b long"), "shingle-links")
 
 
 def _bucket_counts(documents: DataFrame, shingle_words: int) -> np.ndarray:
@@ -169,8 +169,8 @@ def _signatures(shingle_words: int, percent: int, rarity: np.ndarray):
             sums = np.zeros((3, len(found) + 1), np.uint64)
             np.cumsum(found, out=sums[0, 1:])
             np.cumsum(W.mix(found ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1, 1:])
-            parity = np.bincount(owner * 256 + (found >> np.uint64(56)).astype(np.int64), minlength=rows * 256) & 1
-            bits = np.packbits(parity.astype(np.uint8).reshape(rows, 256), axis=1).view(np.int64)
+            parity = np.bincount(owner * SIGNATURE_BITS + (found % np.uint64(1 << 32) >> np.uint64(22)).astype(np.int64), minlength=rows * SIGNATURE_BITS) & 1
+            bits = np.packbits(parity.astype(np.uint8).reshape(rows, SIGNATURE_BITS), axis=1).view(np.int64)
             order = np.lexsort((found, rarity[(found % np.uint64(ORDER_BUCKETS)).astype(np.int64)], owner))
             lengths = np.where(sizes > 0, sizes + (-sizes * percent) // 100 + 1, 0)
             prefix = found[order[np.arange(len(found)) - first[owner] < lengths[owner]]]
@@ -185,11 +185,20 @@ def _signatures(shingle_words: int, percent: int, rarity: np.ndarray):
     return sign
 
 
-def _sets(shingle_words: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in W.slices(batches):
-            owner, found = W.shingle_sets(texts, shingle_words)
-            first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            yield pa.RecordBatch.from_pydict({"id": batch.column("doc_id"), "shingles": W.int64_lists(first, found)})
+def _linked(shingle_words: int, percent: int):
+    """Keep the pairs whose texts ``one`` and ``two`` have similar enough sets."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, _ in W.slices(batches, "one"):
+            for batch, two in W.slices(iter([some]), "two"):
+                _, one = next(W.slices(iter([batch]), "one"))
+                sets = [W.shingle_sets(texts, shingle_words) for texts in (one, two)]
+                owner, found = (np.concatenate(parts) for parts in zip(*sets))
+                order = np.lexsort((found, owner))
+                owner, found = owner[order], found[order]
+                shared = owner[1:][(owner[1:] == owner[:-1]) & (found[1:] == found[:-1])]
+                shared = np.bincount(shared, minlength=batch.num_rows)
+                total = np.bincount(owner, minlength=batch.num_rows)
+                yield batch.select(["a", "b"]).filter(pa.array(shared * (100 + percent) >= total * percent))
 
-    return sets
+    return check

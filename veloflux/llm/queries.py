@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veloflux.llm import decontamination, line_dedup, ngram_join, personal_data
+from veloflux.llm import decontamination, line_dedup, mixing, ngram_join, personal_data, token_files
+from veloflux.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,6 +41,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus with its sources replicated or thinned to tempered shares, in random order."""
+    documents = _table(spark, folder, "documents")
+    return mixing.mix_sources(documents, mixing.tempered_weights(documents))
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in the corpus's packed token files."""
+    path = scratch_path(spark, "tokens")
+    token_files.write_tokens(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_files.read_tokens(spark, path)
+
+
 def _span_columns(kinds: list[str], more: tuple[str, ...] = ()) -> list[Column]:
     """Counts of each kind in ``base``, and digests of ``base`` and ``spans`` as kind:start:stop lists."""
     names = F.array(*map(F.lit, [*kinds, *more]))
