@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veloflux.llm import words as W
-from veloflux.llm.storage import TEXT_KEY, text_key
+from veloflux.llm.storage import TEXT_KEY, extended, text_key
 from veloflux.session import scratch_path
 
 KEY = ["line_1", "line_2"]
@@ -96,7 +96,7 @@ def drop_repeated_lines(batches: Iterable[DataFrame], documents: DataFrame, runs
     )
     dropped = lines.join(runs.repeated(), KEY, "left_semi").groupBy(*TEXT_KEY).agg(F.collect_set("line").alias("dropped_lines"))
     joined = keyed.join(dropped, TEXT_KEY, "left").drop(*TEXT_KEY)
-    schema = documents.drop("n_lines", "n_dropped").schema.add("n_lines", "long").add("n_dropped", "long")
+    schema = extended(documents.drop("n_lines", "n_dropped"), "n_lines long, n_dropped long")
 
     def keep(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veloflux.llm import decontamination, line_dedup, mixing, ngram_join, personal_data, token_files
+from veloflux.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    ngram_join,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    token_files,
+)
 from veloflux.session import scratch_path
 
 
@@ -54,6 +65,44 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_tokens(spark, path)
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts and spans of the fixed patterns, and all spans with the random-looking tokens."""
+    found = secret_scan.secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", *_span_columns(secret_scan.KINDS, ("random",)))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's repetition counts and whether it is kept; documents labelled as good are the trusted text."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return quality_rules.judge(documents, quality_rules.likelihood_ratios(documents, trusted_documents(spark, folder))).drop("text")
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    return _table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left_semi")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a third of the documents, by a checksum of their id, is held out from training."""
+    documents = _table(spark, folder, "documents")
+    held_out = _id_remainder(3) == 1
+    pieces = language_id.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = language_id.train(documents.where(~held_out), pieces)
+    return language_id.identify(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score; a quarter of the documents, by a checksum of their id, is held out from training."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = _id_remainder(4) == 2
+    model = quality_classifier.fit(documents, labels.where(~held_out))
+    return quality_classifier.predict(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def _id_remainder(by: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % by
+
+
 def _span_columns(kinds: list[str], more: tuple[str, ...] = ()) -> list[Column]:
     """Counts of each kind in ``base``, and digests of ``base`` and ``spans`` as kind:start:stop lists."""
     names = F.array(*map(F.lit, [*kinds, *more]))

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from veloflux.session import scratch_path
 
 TEXT_KEY = ["text_key_1", "text_key_2"]
 
 
+def extended(df: DataFrame, columns: str) -> StructType:
+    """The schema of ``df`` with more columns, given as DDL."""
+    return StructType(df.schema.fields + StructType.fromDDL(columns).fields)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back: cuts lineage and survives lost executors."""
     path = scratch_path(df.sparkSession, name)

@@ -26,8 +26,8 @@ _random = np.random.default_rng(20240229)
 _EXACT = _random.integers(1, 2**63, (2, 256), dtype=np.uint64)
 _FOLDED = _EXACT.copy()
 _FOLDED[:, 65:91] = _EXACT[:, 97:123]
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[[32, *range(9, 14)]] = False
+IS_WORD = np.ones(256, bool)
+IS_WORD[[32, *range(9, 14)]] = False
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -73,7 +73,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def find_words(texts: Texts) -> Words:
     data, bounds = texts
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = _IS_WORD[data]
+    inside[:-1] = IS_WORD[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = bounds[1:-1]
