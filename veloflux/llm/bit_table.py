@@ -1,9 +1,9 @@
 """A bit table of fixed size that keeps most rows without a partner out of a join's shuffle.
 
-Two bits are set for the hash of every wanted key; a row whose hash lacks one of them
-has no partner for certain. The table reaches the tasks as the value of a subquery:
-512 KB whatever the number of keys. With very many keys it lets more rows pass, and
-the join that follows decides either way.
+One bit is set for the hash of every wanted key; a row whose bit is not set has no partner for
+certain. The table has BIT_WORDS rows of 64 bits at most, 1 MB whatever the number of keys, which
+is what makes it safe to send to every task. With very many keys it lets more rows pass,
+and the join that follows decides either way.
 """
 
 from __future__ import annotations
@@ -14,33 +14,20 @@ from pyspark.sql import functions as F
 BIT_WORDS = 1 << 16
 
 
-def bit_table(hashes: DataFrame) -> Column:
-    """The table for the values of the column ``hash``, as a scalar."""
-    places = F.array(*[F.struct(word.alias("word"), bit.alias("bit")) for word, bit in _places(F.col("hash"))])
-    used = hashes.select(F.inline(places)).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-    table = hashes.sparkSession.range(BIT_WORDS).join(used, F.col("id") == F.col("word"), "left")
-    rows = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
-    return table.agg(rows.getField("bits").alias("bits")).scalar()
+def maybe_wanted(df: DataFrame, hashed: Column, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose hash may be among the column ``hash`` of ``wanted``."""
+    word, bit = _place(F.col("hash"))
+    table = wanted.select(word.alias("bit_word"), bit.alias("bit")).groupBy("bit_word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    word, bit = _place(hashed)
+    return df.join(F.broadcast(table), (word == F.col("bit_word")) & (F.getbit("bits", bit) == 1)).drop("bit_word", "bits")
 
 
-def may_hold(bits: Column, hashed: Column) -> Column:
-    """False only if the table proves that no wanted key has this hash."""
-    word_and_bit = [F.getbit(F.get(bits, word.cast("int")), bit) == 1 for word, bit in _places(hashed)]
-    return word_and_bit[0] & word_and_bit[1]
+def narrow_join(df: DataFrame, wanted: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """``df`` joined with ``wanted`` on ``keys``, inner or semi, shuffling few rows without a partner."""
+    hashed = F.xxhash64(*keys)
+    return maybe_wanted(df, hashed, wanted.select(hashed.alias("hash"))).join(wanted, keys, how)
 
 
-def narrow_join(df: DataFrame, wanted: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
-    """``df`` joined with the (stored) table ``wanted`` on ``keys``, inner or semi, shuffling few rows without a partner."""
-    bits = bit_table(wanted.select(F.xxhash64(*keys).alias("hash")))
-    return df.where(may_hold(bits, F.xxhash64(*keys))).join(wanted, keys, how)
-
-
-def _places(hashed: Column) -> list[tuple[Column, Column]]:
-    """Two (index of a 64-bit word, bit in it) pairs for a hash."""
-    return [
-        (
-            F.shiftrightunsigned(hashed, by).bitwiseAND(F.lit(BIT_WORDS - 1)),
-            F.shiftrightunsigned(hashed, by + 16).bitwiseAND(F.lit(63)).cast("int"),
-        )
-        for by in (0, 24)
-    ]
+def _place(hashed: Column) -> tuple[Column, Column]:
+    """Row of the table and bit in it for a hash."""
+    return hashed.bitwiseAND(F.lit(BIT_WORDS - 1)), F.shiftrightunsigned(hashed, 40).bitwiseAND(F.lit(63)).cast("int")

@@ -3,8 +3,8 @@
 A mask looks at some words of a window and ignores the others, so a copy with
 a word replaced still agrees under a mask that ignores its position. Every window of the
 benchmark items and of the documents is hashed under a few fixed masks. A bit
-table of fixed size, filled from the benchmark's hashes, drops nearly all document
-windows inside the scan; the rest join the benchmark's hashes. Around every hit
+table of fixed size, filled from the words that all masks look at, drops nearly all
+document windows inside the scan; the rest join the benchmark's hashes. Around every hit
 the two texts are then compared word by word, and a document counts as
 contaminated by an item if at least ``min_share`` of the item's words stand there in place.
 
@@ -20,32 +20,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veloflux.llm.bit_table import bit_table, may_hold, narrow_join
+from veloflux.llm.bit_table import maybe_wanted, narrow_join
 from veloflux.llm.storage import TEXT_KEY, stored, text_key
 
 MASKS = ["110110111", "111011011", "101111101"]
 SPAN = len(MASKS[0])
+MASKED = [[i for i in range(SPAN) if mask[i] == "1"] for mask in MASKS]
+# The places that every mask looks at.
+CORE = [i for i in range(SPAN) if all(mask[i] == "1" for mask in MASKS)]
 SPACE = "[\\x20\\x09-\\x0D]+"
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.7) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, first_word (of the match), share."""
     items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_text is not null")
-    seeds = stored(
-        _windows(items.select("item_id", _words("item_text").alias("words")), ["item_id"]).select(
-            "item_id", F.col("place").alias("item_place"), F.posexplode(F.array(*_masked())).alias("mask", "hash")
-        ),
-        "benchmark-seeds",
-    )
-    bits = bit_table(seeds)
-    hashes = _masked()
-    maybe = may_hold(bits, hashes[0])
-    for hashed in hashes[1:]:
-        maybe |= may_hold(bits, hashed)
+    masked = F.posexplode(F.array(*[_hash(places) for places in MASKED])).alias("mask", "hash")
+    seeds = _windows(items.select("item_id", _words("item_text").alias("words")), ["item_id"])
+    seeds = stored(seeds.select("item_id", F.col("place").alias("item_place"), _hash(CORE).alias("core"), masked), "benchmark-seeds")
+    windows = _windows(documents.select(*text_key(), _words("text").alias("words")), TEXT_KEY)
     hits = (
-        _windows(documents.select(*text_key(), _words("text").alias("words")), TEXT_KEY)
-        .where(maybe)
-        .select(*TEXT_KEY, "place", F.posexplode(F.array(*hashes)).alias("mask", "hash"))
+        maybe_wanted(windows, _hash(CORE), seeds.select(F.col("core").alias("hash")))
+        .select(*TEXT_KEY, "place", masked)
         .join(seeds, ["mask", "hash"])
         .select(*TEXT_KEY, "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
@@ -91,5 +86,5 @@ def _windows(texts: DataFrame, keys: list[str]) -> DataFrame:
     return hashed.select(*keys, F.posexplode(window).alias("place", "window"))
 
 
-def _masked() -> list[Column]:
-    return [F.xxhash64(*[F.col(f"window.w{i}") for i in range(SPAN) if mask[i] == "1"]) for mask in MASKS]
+def _hash(places: list[int]) -> Column:
+    return F.xxhash64(*[F.col(f"window.w{i}") for i in places])
