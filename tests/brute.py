@@ -470,6 +470,8 @@ def rain_prediction_backfill(folder):
 def city_hourly_availability(folder):
     groups = defaultdict(list)
     for c, s, h, b, k in hourly_availability(folder):
+        if c == "lille":
+            k = None if b is None or k is None else b + k
         groups[(c, h)].append((b, k))
     out = []
     for (c, h), v in groups.items():
@@ -477,7 +479,9 @@ def city_hourly_availability(folder):
         caps = [k for _, k in v if k is not None]
         tb = sum(bikes) if bikes else None
         tk = sum(caps) if caps else None
-        out.append((c, h, len(v), tb, tk, tb / tk if tb is not None and tk not in (None, 0) else None))
+        both = [(b, k) for b, k in v if b is not None and k is not None]
+        docks = sum(k for _, k in both)
+        out.append((c, h, len(v), tb, tk, sum(b for b, _ in both) / docks if docks else None))
     return out
 
 
@@ -490,7 +494,7 @@ def station_stockouts_daily(folder):
     for (c, s, d), v in groups.items():
         known = [b for b, _ in v if b is not None]
         empty = sum(1 for b, _ in v if b == 0)
-        full = sum(1 for b, k in v if b is not None and k is not None and k > 0 and b >= k)
+        full = sum(1 for b, k in v if b is not None and k is not None and (k == 0 if c == "lille" else 0 < k <= b))
         out.append((c, s, d, len(v), empty, full, empty / len(known) if known else None,
                     full / len(known) if known else None))
     return out

@@ -12,6 +12,9 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.helpers import BASE_TIME, epoch, forecast_df, message, messages_df, page, pages_df, station
 from veloflux.operators import feeds, forecasts, gbfs, occupancy, prediction, snapshots, status
+from veloflux.plans import jobs
+from veloflux.sinks.store import TableStore
+from veloflux.sources.tables import read_landed
 
 
 def readings_of(spark, rows, dedupe=True):
@@ -177,8 +180,7 @@ def test_forecasts_resolve_by_code_and_keep_exact_fifty(spark):
     assert forecasts.latest_weather(pages, cities).count() == 2
 
 
-@pytest.mark.parametrize("chunk", [None, 1, 5000])
-def test_pack_then_read_returns_the_records(spark, chunk):
+def test_pack_then_read_returns_the_records(spark):
     t = epoch(BASE_TIME)
     rows = [page("lyon", 5, "gbfs_information", {"data": {"stations": [
                 {"station_id": "1", "name": "Ä  b ", "lat": 1.5, "lon": 2.5, "capacity": 10}]}}),
@@ -186,7 +188,7 @@ def test_pack_then_read_returns_the_records(spark, chunk):
                 {"station_id": "1", "num_bikes_available": 3, "last_reported": t},
                 {"station_id": "1", "num_bikes_available": None, "last_reported": t}]}})]
     records = gbfs.merge_gbfs(pages_df(spark, rows))
-    packed = snapshots.pack_snapshots(records, chunk_size=chunk)
+    packed = snapshots.pack_snapshots(records)
     envelope = packed.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
                              F.col("poll_id").alias("offset"), F.lit(None).cast("timestamp").alias("timestamp"),
                              F.lit(0).alias("timestampType"))
@@ -223,14 +225,76 @@ def test_bad_middle_page_removes_only_its_records(spark):
     assert [(r.page_offset, r.reason) for r in feeds.page_rejects(df).collect()] == [(100, "unreadable")]
 
 
-def test_chunks_keep_a_small_poll_in_one_message(spark):
-    record = {"stationcode": "1", "name": "A", "capacity": 10, "numbikesavailable": 2,
-              "coordonnees_geo": {"lat": 48.8, "lon": 2.3}, "duedate": "2024-01-29T10:15:00+01:00"}
-    rows = [page("paris", 1, "opendata", {"total_count": 4, "results": [record, record]}, page_offset=0),
-            page("paris", 1, "opendata", {"total_count": 4, "results": [record, record]}, page_offset=2)]
-    records = feeds.normalize(pages_df(spark, rows), "paris")
-    assert [r.n_stations for r in snapshots.pack_snapshots(records, chunk_size=5000).collect()] == [4]
-    assert sorted(r.n_stations for r in snapshots.pack_snapshots(records, chunk_size=3).collect()) == [1, 3]
+def test_a_large_poll_is_one_message_that_reads_back_whole(spark, tmp_path):
+    # Made-up stations, more than any city has.
+    stations = [{"station_id": str(i), "num_bikes_available": i % 9, "last_reported": epoch(BASE_TIME)} for i in range(6000)]
+    information = [{"station_id": str(i), "name": f"S{i}", "lat": 1.0, "lon": 2.0, "capacity": 20} for i in range(6000)]
+    rows = [page("lyon", 5, "gbfs_information", {"data": {"stations": information}}),
+            page("lyon", 5, "gbfs_status", {"data": {"stations": stations}})]
+    store = TableStore(spark, str(tmp_path / "store"))
+    jobs.ingest_station_feeds(pages_df(spark, rows), store, str(tmp_path / "messages"))
+    sent = spark.read.parquet(str(tmp_path / "messages"))
+    assert sent.count() == 1
+    envelope = sent.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.lit(1).alias("offset"))
+    assert snapshots.snapshot_readings(envelope, dedupe=False).select("station_id").distinct().count() == 6000
+
+
+ODD = [5, "x", None, [1]]
+
+
+def test_good_elements_survive_odd_neighbours(spark):
+    t = epoch(BASE_TIME)
+    readings = readings_of(spark, [message(0, 1, "lyon", [*ODD, station("s", 2, 10, t)])])
+    assert [(r.pos, r.station_id) for r in readings.orderBy("pos").collect()] == [*((i, None) for i in range(4)), (4, "s")]
+    record = {"stationcode": "1", "numbikesavailable": 2, "coordonnees_geo": {"lat": "NaN", "lon": 2.3}}
+    rows = [page("paris", 1, "opendata", {"results": [*ODD, record]}),
+            page("lyon", 1, "gbfs_information", {"data": {"stations": [*ODD, {"station_id": "1", "name": "A"}]}}),
+            page("lyon", 1, "gbfs_status", {"data": {"stations": [*ODD, {"station_id": "1"}]}})]
+    pages = pages_df(spark, rows)
+    found = feeds.normalize(pages, "paris").orderBy("pos").collect()
+    assert [(r.station_id, r.lat, r.lon) for r in found] == [*[(None, None, None)] * 4, ("1", None, 2.3)]
+    assert [(r.pos, r.name) for r in gbfs.merge_gbfs(pages).collect()] == [(4, "A")]
+    assert feeds.page_rejects(pages).count() == 0
+    forecast = {"forecast": [*ODD, {"insee": "1", "datetime": "2025-10-28T10:00:00+0100", "probarain": 30}]}
+    cities = spark.createDataFrame([("lyon", "1")], "city string, insee string")
+    assert forecasts.forecast_records(forecast_df(spark, [(1, "lyon", BASE_TIME, json.dumps(forecast))]), cities).count() == 1
+
+
+@pytest.mark.parametrize("body", ['{"stations": [1]} trailing', '{"stations": [1]}{"a": 2}', "{'stations': [1]}",
+                                  '{"stations": [1]},{"stations": [2]}', '{"stations": [1', "[1]", "5", ""])
+def test_only_one_whole_object_is_readable(spark, body):
+    df = messages_df(spark, [message(0, 1, "lyon", raw=body)])
+    assert [r.reason for r in snapshots.snapshot_rejects(df).collect()] == ["unreadable"]
+    assert snapshots.decode_snapshots(df).count() == 0
+    rejects = feeds.page_rejects(pages_df(spark, [page("paris", 1, "opendata", body)])).collect()
+    assert [r.reason for r in rejects] == ["unreadable"]
+
+
+def test_one_forecast_per_city_and_hour(spark):
+    def body(rain):
+        return json.dumps({"forecast": [{"insee": "1", "datetime": "2025-10-28T10:00:00+0100", "probarain": rain}]})
+
+    later = BASE_TIME + dt.timedelta(minutes=1)
+    pages = forecast_df(spark, [(1, "lyon", later, body(70)), (1, "nancy", BASE_TIME, body(20))])
+    cities = spark.createDataFrame([("lyon", "1")], "city string, insee string")
+    assert [(r.city, r.proba_rain) for r in forecasts.latest_weather(pages, cities).collect()] == [("lyon", 70)]
+
+
+def test_free_docks_count_as_capacity_in_lille(spark):
+    t = epoch(BASE_TIME)
+    rows = [message(0, 1, "lille", [station("a", 4, 0, t), station("b", 6, 10, t), station("c", 9, None, t)])]
+    readings = readings_of(spark, rows)
+    full = {r.station_id: r.full_readings for r in occupancy.station_stockouts_daily(readings).collect()}
+    assert full == {"a": 1, "b": 0, "c": 0}
+    city = occupancy.city_hourly_availability(occupancy.hourly_availability(readings)).first()
+    assert (city.bikes, city.capacity, city.occupancy_rate) == (19.0, 20.0, 0.5)
+
+
+def test_many_repeated_messages_count_once(spark, tmp_path):
+    rows = [message(0, i, "lyon", [station("s", i % 7, 10, epoch(BASE_TIME))]) for i in range(300)]
+    messages_df(spark, rows + rows).write.parquet(str(tmp_path / "snapshots.parquet"))
+    df = read_landed(spark, str(tmp_path), "snapshots")
+    assert snapshots.snapshot_readings(df).count() == 300
 
 
 def test_flow_follows_event_time_across_hours(spark):
@@ -244,3 +308,30 @@ def test_flow_follows_event_time_across_hours(spark):
     flow = occupancy.station_flow_hourly(readings_of(spark, rows)).collect()
     got = sorted((r.updated_at.hour, r.returned, r.taken, r.net, r.changes) for r in flow)
     assert got == [(10, 0, 1, -1, 1), (11, 3, 1, 2, 2)]
+
+
+def test_one_fresh_reading_clears_a_station(spark):
+    t = epoch(BASE_TIME)
+    old = t - 86401
+    rows = [message(0, 1, "lyon", [station("a", 1, 9, old), station("b", 1, 9, old), station("c", 1, 9, t - 86400)]),
+            message(0, 2, "lyon", [station("b", 1, 9, t)])]
+    found = snapshots.stale_station_summary(messages_df(spark, rows)).collect()
+    assert [(r.city, r.day, r.stations, r.stale_stations) for r in found] == [("lyon", BASE_TIME.date(), 3, 1)]
+
+
+def test_completeness_compares_announced_and_received(spark):
+    rows = [page("paris", 1, "opendata", {"total_count": 2, "results": [{"stationcode": "1"}, {"stationcode": "1"}]}),
+            page("lyon", 1, "gbfs_information", {"data": {"stations": [{"station_id": "1"}]}}),
+            page("lyon", 1, "gbfs_status", {"data": {"stations": [{"station_id": "1"}]}})]
+    found = {r.city: (r.announced, r.received, r.complete) for r in jobs.poll_completeness(pages_df(spark, rows)).collect()}
+    assert len(found) == 9
+    assert (found["paris"], found["lyon"], found["nancy"]) == ((2, 1, False), (1, 1, True), (None, 0, False))
+
+
+def test_accuracy_scores_only_observed_hours(spark):
+    predictions = spark.createDataFrame(
+        [(1, "lyon", "a", BASE_TIME, 8.0, 4.0), (1, "lyon", "a", BASE_TIME + dt.timedelta(hours=1), 8.0, 4.0)],
+        "poll_id long, city string, station_id string, forecast_at timestamp, baseline double, prediction double")
+    hourly = spark.createDataFrame([("lyon", "a", BASE_TIME, 5.0)], "city string, station_id string, updated_at timestamp, bikes double")
+    found = prediction.prediction_accuracy(predictions, hourly).first()
+    assert (found.pairs, found.mean_actual, found.mean_abs_error, found.baseline_abs_error) == (1, 5.0, 1.0, 3.0)

@@ -1,12 +1,11 @@
 """Column expressions shared by the operators: JSON, time and number parsing."""
 
-from veloflux.functions.json import encode_json, is_json_object, parse_json, utf8_text
+from veloflux.functions.json import encode_json, parse_elements, parse_json, utf8_text
 from veloflux.functions.numbers import loose_int
 from veloflux.functions.time import (
     day_bounds,
     epoch_text,
     epoch_to_ts,
-    format_hour,
     hour_start,
     iso_local_to_ts,
     iso_to_ts,
@@ -18,12 +17,11 @@ __all__ = [
     "encode_json",
     "epoch_text",
     "epoch_to_ts",
-    "format_hour",
     "hour_start",
-    "is_json_object",
     "iso_local_to_ts",
     "iso_to_ts",
     "loose_int",
+    "parse_elements",
     "parse_json",
     "utc_timestamp",
     "utf8_text",

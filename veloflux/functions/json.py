@@ -1,39 +1,36 @@
 """JSON parsing and encoding as Spark expressions.
 
-Parsing is permissive: a field of the wrong type becomes NULL on its own and
-the rest of the document survives (``spark.sql.json.enablePartialResults``).
-Spark flags such documents in the corrupt-record column just like broken
-ones, so telling "broken" from "one bad field" needs a second, cheap check
-that only flagged documents pay for.
+Bodies are read in two steps. The document itself is parsed strictly, with the
+elements of its arrays kept as text; each element is then parsed on its own. So
+a broken document is told from a good one, and an odd element (a number or a
+text among objects) gives a row of NULL fields instead of taking its neighbours
+with it. Inside an object a field of the wrong type becomes NULL on its own
+(``spark.sql.json.enablePartialResults``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from veloflux.schemas import CORRUPT_COLUMN
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(text: Column, schema: StructType) -> Column:
-    """Parse JSON text into ``schema``; the schema should carry ``CORRUPT_COLUMN``."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    """Parse one JSON object into ``schema``; NULL unless ``text`` is exactly one well-formed object.
 
+    The text is parsed as the only element of an array, because a parser
+    that expects an object stops at its end and accepts whatever follows.
+    """
+    documents = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT)
+    only = F.transform(F.array(documents), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(only, F.lit(0))
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is a well-formed JSON object.
 
-    ``parsed`` is ``parse_json(text, schema)``. Clean documents are accepted from
-    the parse alone; only documents Spark flagged are re-scanned, which tells a
-    truncated body or a top-level array apart from an object with one mistyped
-    field.
-    """
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[CORRUPT_COLUMN].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
-    )
+def parse_elements(elements: Column, schema: StructType) -> Column:
+    """Parse an array of JSON texts, each on its own, into an array of structs."""
+    return F.transform(elements, lambda element: F.from_json(element, schema, STRICT))
 
 
 def utf8_text(raw: Column) -> Column:

@@ -59,11 +59,6 @@ def hour_start(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
-def format_hour(ts: Column) -> Column:
-    """A timestamp written as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-
-
 def _epoch(moment: dt.datetime) -> int:
     return int(moment.replace(tzinfo=dt.timezone.utc).timestamp())
 

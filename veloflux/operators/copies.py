@@ -2,15 +2,13 @@
 
 Landed tables may hold the same row twice (a message exported twice, a page
 landed twice): copies agree on a key and on every other column. Removing them
-with ``distinct`` after flattening shuffles every derived row. Instead, a
-key-only pass finds the keys that occur more than once and picks one copy of
-each by its position in the input (file and row); the main pass keeps a row
-unless it is a losing copy, through a broadcast of that small set. Only the
-keys of the input are shuffled, and only in the key-only pass.
+with ``distinct`` after flattening shuffles every derived row. Instead, the keys
+alone are counted; for the few that repeat, the first position in the input (file and
+row) is looked up and stored, and the main pass keeps a row unless it is another copy.
 
 Positions come from the file scan (``sources.tables.read_landed`` exposes
-them as ``source_file`` and ``source_row``). Without them, or when copies are
-too many to broadcast, the caller falls back to ``distinct``.
+them as ``source_file`` and ``source_row``). Callers whose rows have none, such as
+streams, make the derived rows distinct.
 """
 
 from __future__ import annotations
@@ -18,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veloflux.operators.joins import BROADCAST_ROW_LIMIT
-from veloflux.session import shared_dir
+from veloflux.session import scratch_path
 
 POSITION = ["source_file", "source_row"]
 
@@ -28,22 +25,15 @@ def has_positions(df: DataFrame) -> bool:
     return all(c in df.columns for c in POSITION)
 
 
-def drop_copies(df: DataFrame, keys: list[str], row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
-    """``df`` with one row per group of copies, or None if that cannot be done cheaply.
+def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` (with positions) with one row, the first, per group of copies.
 
-    The repeated keys and their chosen copy are computed once, saved as a
-    checkpoint in the shared folder, and counted; within ``row_limit`` they
-    are broadcast. The result keeps ``df``'s columns.
+    The repeated keys are written to the shared folder, so Spark knows their size
+    when it plans the join: usually a broadcast, else a shuffled join.
     """
-    if not has_positions(df):
-        return None
-    groups = df.groupBy(*keys).agg(F.count("*").alias("_copies"), F.min(F.struct(*POSITION)).alias("_keep"))
-    shared_dir(df.sparkSession)
-    repeated = groups.where(F.col("_copies") > 1).select(*keys, "_keep").checkpoint(eager=True)
-    if repeated.count() > row_limit:
-        return None
-    tagged = df.join(F.broadcast(repeated), keys, "left")
-    chosen = F.col("_keep").isNull() | (
-        (F.col("_keep.source_file") == F.col("source_file")) & (F.col("_keep.source_row") == F.col("source_row"))
-    )
-    return tagged.where(chosen).select(*df.columns)
+    repeated = df.groupBy(*keys).count().where("count > 1").select(*keys)
+    first = df.join(repeated, keys, "left_semi").groupBy(*keys).agg(F.min(F.struct(*POSITION)).alias("_first"))
+    path = scratch_path(df.sparkSession, "copies")
+    first.write.parquet(path)
+    tagged = df.join(df.sparkSession.read.schema(first.schema).parquet(path), keys, "left")
+    return tagged.where(F.col("_first").isNull() | (F.col("_first") == F.struct(*POSITION))).select(*df.columns)

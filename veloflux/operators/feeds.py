@@ -26,10 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from veloflux.functions import epoch_to_ts, is_json_object, iso_local_to_ts, iso_to_ts, loose_int, parse_json
+from veloflux.functions import epoch_to_ts, iso_local_to_ts, iso_to_ts, loose_int, parse_elements, parse_json
 from veloflux.functions.json import explode_array, parse_once
-from veloflux.operators.copies import drop_copies
-from veloflux.schemas import CORRUPT_COLUMN
+from veloflux.operators.copies import drop_copies, has_positions
 
 # Landed rows equal in these columns are copies of one page.
 PAGE_KEY = ["poll_id", "city", "feed", "page_offset"]
@@ -84,6 +83,9 @@ DIALECTS = {
 LILLE_DOCK_CAPACITY = replace(DIALECTS["lille"], capacity_adds_bikes=True)
 
 
+_RESULTS = StructType([StructField("results", ArrayType(StringType()), True)])
+
+
 def _element_schema(dialects: dict[str, Dialect]) -> StructType:
     """Union of the fields the dialects read: coordinates as doubles, the rest as text."""
     top: dict[str, object] = {}
@@ -123,15 +125,12 @@ def opendata_records(pages: DataFrame, dialects: dict[str, Dialect] | None = Non
     name. Columns: ``RECORD_COLUMNS``.
     """
     dialects = dialects or DIALECTS
-    body_schema = StructType([
-        StructField("results", ArrayType(_element_schema(dialects)), True),
-        StructField(CORRUPT_COLUMN, StringType(), True),
-    ])
     chosen = pages.where((F.col("feed") == "opendata") & F.col("city").isin(list(dialects)))
-    unique = drop_copies(chosen, PAGE_KEY)
-    if unique is not None:
-        chosen = unique
-    generator, present = explode_array(parse_json(F.col("body"), body_schema)["results"], ("pos", "r"))
+    exact = has_positions(chosen)
+    if exact:
+        chosen = drop_copies(chosen, PAGE_KEY)
+    results = parse_elements(parse_json(F.col("body"), _RESULTS)["results"], _element_schema(dialects))
+    generator, present = explode_array(results, ("pos", "r"))
     flat = chosen.select("poll_id", "city", "page_offset", generator).where(present)
 
     def field(name: str) -> Column:
@@ -160,7 +159,7 @@ def opendata_records(pages: DataFrame, dialects: dict[str, Dialect] | None = Non
         _pick(dialects, lambda d: loose_int(field(d.bikes))).alias("num_bikes_available"),
         _pick(dialects, reported).alias("last_reported"),
     )
-    return records if unique is not None else records.distinct()
+    return records if exact else records.distinct()
 
 
 def normalize(pages: DataFrame, city: str, dialect: Dialect | None = None, honor_offset: bool = False) -> DataFrame:
@@ -173,7 +172,6 @@ def normalize(pages: DataFrame, city: str, dialect: Dialect | None = None, honor
 _PAGE_SHAPE = StructType([
     StructField("results", ArrayType(StringType()), True),
     StructField("data", StructType([StructField("stations", ArrayType(StringType()), True)]), True),
-    StructField(CORRUPT_COLUMN, StringType(), True),
 ])
 
 
@@ -185,11 +183,11 @@ def page_rejects(pages: DataFrame) -> DataFrame:
     ``data.stations`` is not an array. An empty ``results`` array is the normal
     last page and is valid. Columns: poll_id, city, feed, page_offset, reason.
     """
-    parsed = pages.select("poll_id", "city", "feed", "page_offset", "body",
+    parsed = pages.select("poll_id", "city", "feed", "page_offset",
                           parse_once(parse_json(F.col("body"), _PAGE_SHAPE).alias("shape")))
     shape = F.col("shape")
     reason = (
-        F.when(~is_json_object(F.col("body"), shape), F.lit("unreadable"))
+        F.when(shape.isNull(), F.lit("unreadable"))
         .when((F.col("feed") == "opendata") & shape["results"].isNull(), F.lit("no_results"))
         .when(F.col("feed").startswith("gbfs_") & shape["data"]["stations"].isNull(), F.lit("no_data"))
     )

@@ -1,34 +1,10 @@
-"""Joins against sides whose size is checked before they are broadcast."""
+"""Joins on table keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every task. A weather table
-# (cities x forecast hours) or the city dimension is far below it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small.
-
-    The row count of ``small`` is measured first (one job over the small
-    side). Within ``row_limit`` the join is a broadcast hash join: no shuffle of
-    ``big``, and no skew even if one key (a hot city) holds most of ``big``.
-    Beyond it the join falls back to a shuffled join, where adaptive execution
-    splits skewed partitions.
-    """
-    if small.count() <= row_limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Equi-join on ``keys`` where NULL equals NULL (for semi and anti joins on table keys)."""

@@ -123,32 +123,45 @@ def baseline_by_day(hourly: DataFrame, end_hour: int = 23) -> DataFrame:
     return hours.groupBy(*STATION, F.to_date("updated_at").alias("day")).agg(F.avg("bikes").alias("baseline"))
 
 
+# Cities whose capacity field holds the free docks, not all docks.
+FREE_DOCK_CITIES = ["lille"]
+
+
 def city_hourly_availability(hourly: DataFrame) -> DataFrame:
-    """Per city and hour: stations reporting, their summed mean bikes and capacity, and the ratio.
+    """Per city and hour: stations reporting, their summed mean bikes and docks, and the ratio.
 
-    Columns: city, updated_at, stations, bikes, capacity, occupancy_rate
-    (total bikes over total capacity; NULL when the capacity total is 0 or
-    unknown). A hot city is reduced by partial aggregation before the shuffle.
+    Columns: city, updated_at, stations, bikes, capacity (all docks),
+    occupancy_rate. The rate divides bikes by docks over the stations where both
+    are known; it is NULL if there are none or they have no dock. A hot city is
+    reduced by partial aggregation before the shuffle.
     """
-    totals = hourly.groupBy("city", "updated_at").agg(
-        F.count("*").alias("stations"), F.sum("bikes").alias("bikes"), F.sum("capacity").alias("capacity")
+    docks = F.when(F.col("city").isin(FREE_DOCK_CITIES), F.col("capacity") + F.col("bikes")).otherwise(F.col("capacity"))
+    totals = hourly.withColumn("capacity", docks).groupBy("city", "updated_at").agg(
+        F.count("*").alias("stations"),
+        F.sum("bikes").alias("bikes"),
+        F.sum("capacity").alias("capacity"),
+        F.sum(F.when(F.col("capacity").isNotNull(), F.col("bikes"))).alias("in_docks"),
+        F.sum(F.when(F.col("bikes").isNotNull(), F.col("capacity"))).alias("docks"),
     )
-    rate = F.when(F.col("capacity") != 0, F.try_divide(F.col("bikes"), F.col("capacity")))
-    return totals.withColumn("occupancy_rate", rate)
+    rate = F.when(F.col("docks") != 0, F.col("in_docks") / F.col("docks")).alias("occupancy_rate")
+    return totals.select("city", "updated_at", "stations", "bikes", "capacity", rate)
 
 
 def station_stockouts_daily(readings: DataFrame) -> DataFrame:
     """Per station and UTC day: how often riders found no bike, or no free dock.
 
     Counts readings with a time: ``empty_readings`` has 0 bikes,
-    ``full_readings`` has bikes at or above a positive capacity; the shares
+    ``full_readings`` has no free dock (bikes at or above a positive capacity, or
+    a capacity of 0 where that field holds the free docks); the shares
     divide by the readings whose bikes are known. Columns: city, station_id,
     day, readings, empty_readings, full_readings, empty_share, full_share.
     """
     timed = readings.where(F.col("last_reported").isNotNull())
     known = F.col("bikes").isNotNull()
     empty = (F.col("bikes") == 0).cast("int")
-    full = ((F.col("capacity") > 0) & (F.col("bikes") >= F.col("capacity"))).cast("int")
+    all_taken = (F.col("capacity") > 0) & (F.col("bikes") >= F.col("capacity"))
+    no_free_dock = F.when(F.col("city").isin(FREE_DOCK_CITIES), (F.col("capacity") == 0) & known).otherwise(all_taken)
+    full = no_free_dock.cast("int")
     daily = timed.groupBy(*STATION, F.to_date("last_reported").alias("day")).agg(
         F.count("*").alias("readings"),
         F.count(F.when(known, 1)).alias("known"),

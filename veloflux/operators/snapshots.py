@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veloflux.functions import encode_json, epoch_text, epoch_to_ts, is_json_object, parse_json, utf8_text
+from veloflux.functions import encode_json, epoch_text, epoch_to_ts, parse_elements, parse_json, utf8_text
 from veloflux.functions.json import explode_array, parse_once
-from veloflux.operators.copies import drop_copies
-from veloflux.schemas import SNAPSHOT_BODY
+from veloflux.operators.copies import drop_copies, has_positions
+from veloflux.schemas import SNAPSHOT_BODY, SNAPSHOT_STATION
 
 READING_COLUMNS = ["partition", "offset", "pos", "city", "station_id", "bikes", "capacity", "last_reported"]
 
@@ -32,7 +32,6 @@ def _parsed(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         *carry,
         parse_once(
             F.col("value").isNull().alias("value_is_null"),
-            text.alias("text"),
             parse_json(text, SNAPSHOT_BODY).alias("m"),
         ),
     )
@@ -46,7 +45,7 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
     missing or not an array.
     """
     parsed = _parsed(messages)
-    readable = parsed.where(is_json_object(F.col("text"), F.col("m")))
+    readable = parsed.where(F.col("m").isNotNull())
     return readable.select(
         "partition",
         "offset",
@@ -62,7 +61,8 @@ def snapshot_readings(messages: DataFrame, dedupe: bool = True, carry: tuple[str
     station_id, bikes, capacity, last_reported. Counts are strict JSON
     integers; a count sent as text is NULL. ``last_reported`` is decimal epoch
     seconds, fraction dropped; millisecond or ISO times are NULL. A broken
-    message yields nothing; a mistyped field only blanks that field.
+    message yields nothing; a mistyped field only blanks that field, and an
+    element that is not an object gives a row of NULL fields.
 
     Copies of an exported message count once: they are dropped before
     parsing when the messages carry their input positions, else the readings
@@ -70,12 +70,10 @@ def snapshot_readings(messages: DataFrame, dedupe: bool = True, carry: tuple[str
     cannot change the result (picking the latest reading). ``carry`` names
     message columns (such as ``timestamp``) to keep on each reading.
     """
-    exact = False
-    if dedupe:
-        unique = drop_copies(messages, ["partition", "offset"])
-        if unique is not None:
-            messages, exact = unique, True
-    generator, present = explode_array(F.col("m.stations"), ("pos", "s"))
+    exact = dedupe and has_positions(messages)
+    if exact:
+        messages = drop_copies(messages, ["partition", "offset"])
+    generator, present = explode_array(parse_elements(F.col("m.stations"), SNAPSHOT_STATION), ("pos", "s"))
     flat = _parsed(messages, carry).select(
         "partition", "offset", *carry, F.col("m.city").alias("city"), generator
     ).where(present)
@@ -103,14 +101,14 @@ def snapshot_rejects(messages: DataFrame) -> DataFrame:
     parsed = _parsed(messages)
     reason = (
         F.when(F.col("value_is_null"), F.lit("null_value"))
-        .when(~is_json_object(F.col("text"), F.col("m")), F.lit("unreadable"))
+        .when(F.col("m").isNull(), F.lit("unreadable"))
         .when(F.coalesce(F.size("m.stations"), F.lit(-1)) <= 0, F.lit("no_stations"))
     )
     flagged = parsed.select("partition", "offset", F.col("key").cast("string").alias("city"), reason.alias("reason"))
     return flagged.where(F.col("reason").isNotNull()).distinct()
 
 
-def pack_snapshots(records: DataFrame, chunk_size: int | None = None) -> DataFrame:
+def pack_snapshots(records: DataFrame) -> DataFrame:
     """Pack canonical station records into one message per (poll_id, city).
 
     ``records`` has poll_id, city, page_offset, pos, station_id, name, lat,
@@ -121,10 +119,7 @@ def pack_snapshots(records: DataFrame, chunk_size: int | None = None) -> DataFra
     n_stations.
 
     A message holds a whole poll of a city, so its size follows the number of
-    stations a city has. ``chunk_size`` bounds it: records are numbered by
-    their place in the poll (``page_offset`` is the record offset of a page),
-    and each run of ``chunk_size`` of them becomes one message. A poll within
-    the bound stays one message; readers treat extra messages like any other.
+    stations a city has.
     """
     element = F.struct(
         "page_offset",
@@ -137,10 +132,7 @@ def pack_snapshots(records: DataFrame, chunk_size: int | None = None) -> DataFra
         "num_bikes_available",
         epoch_text(F.col("last_reported")).alias("last_reported"),
     )
-    keys = [F.col("poll_id"), F.col("city")]
-    if chunk_size:
-        keys.append(F.floor((F.col("page_offset") + F.col("pos")) / chunk_size).alias("chunk"))
-    grouped = records.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias("elements"))
+    grouped = records.groupBy("poll_id", "city").agg(F.sort_array(F.collect_list(element)).alias("elements"))
     stations = F.transform("elements", lambda e: e.dropFields("page_offset", "pos"))
     return grouped.select(
         "city",
@@ -167,3 +159,17 @@ def stale_readings(messages: DataFrame, bound_seconds: int = 86400) -> DataFrame
         "partition", "offset", "pos", "city", "station_id", "last_reported",
         F.col("timestamp").alias("received_at"), lag.alias("lag_seconds"),
     )
+
+
+def stale_station_summary(messages: DataFrame, bound_seconds: int = 86400) -> DataFrame:
+    """Per city and arrival day: stations with a timed reading, and how many sent only stale ones.
+
+    A reading is stale if it trails its message's arrival by more than
+    ``bound_seconds``; one fresh reading clears the station for that day.
+    Columns: city, day, stations, stale_stations.
+    """
+    readings = snapshot_readings(messages, carry=("timestamp",)).where("last_reported is not null")
+    lag = F.unix_micros("timestamp") - F.unix_micros("last_reported")
+    stations = readings.groupBy("city", F.to_date("timestamp").alias("day"), "station_id").agg(F.min(lag).alias("least"))
+    stale = F.count(F.when(F.col("least") > bound_seconds * 1_000_000, 1))
+    return stations.groupBy("city", "day").agg(F.count("*").alias("stations"), stale.alias("stale_stations"))

@@ -17,14 +17,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from veloflux.functions.time import day_bounds, utc_timestamp
+from veloflux.functions import loose_int, parse_json
+from veloflux.functions.time import day_bounds, hour_start, utc_timestamp
 from veloflux.operators.feeds import DIALECTS, opendata_records, page_rejects
 from veloflux.operators.forecasts import forecast_rejects, latest_weather
-from veloflux.operators.gbfs import GBFS_CITIES, merge_gbfs, orphan_status
+from veloflux.operators.gbfs import GBFS_CITIES, information_latest, merge_gbfs, orphan_status, valid_documents
 from veloflux.operators.joins import join_on_keys
 from veloflux.operators.occupancy import (
     daily_occupancy,
@@ -34,14 +35,13 @@ from veloflux.operators.occupancy import (
 )
 from veloflux.operators.prediction import predict
 from veloflux.operators.snapshots import pack_snapshots, snapshot_readings
+from veloflux.schemas import READING
 from veloflux.sinks.messages import publish_snapshots
-from veloflux.sinks.store import TableStore
+from veloflux.sinks.store import DAY_COLUMN, TableStore
 
 HOURLY_KEYS = ["city", "station_id", "updated_at"]
 DAILY_KEYS = ["city", "station_id", "updated_at"]
-# Records per published message: about 150 bytes each, so a message stays
-# under a message queue's usual 1 MB limit however many stations a city has.
-MESSAGE_RECORDS = 5000
+READING_KEYS = ["partition", "offset", "pos"]
 
 
 def station_records(pages: DataFrame, honor_offset: bool = False) -> DataFrame:
@@ -53,20 +53,40 @@ def station_records(pages: DataFrame, honor_offset: bool = False) -> DataFrame:
     return paged.unionByName(merge_gbfs(pages, GBFS_CITIES))
 
 
+def poll_completeness(pages: DataFrame) -> DataFrame:
+    """Per poll and city: stations announced by the feed, stations received, and whether none is missing.
+
+    Paged feeds announce a total with every page, GBFS feeds list their
+    stations; ``announced`` is NULL if the poll has neither. Every poll has a row for
+    every city, so a city that was not reached shows up. Columns: poll_id,
+    city, announced, received, complete.
+    """
+    total = parse_json(F.col("body"), StructType([StructField("total_count", StringType())]))["total_count"]
+    paged = pages.where((F.col("feed") == "opendata") & F.col("city").isin(list(DIALECTS)))
+    announced = paged.groupBy("poll_id", "city").agg(F.max(loose_int(total)).cast("long").alias("announced"))
+    listed = information_latest(pages, GBFS_CITIES).groupBy("poll_id", "city").agg(F.count("station_id").alias("n"))
+    listed = valid_documents(pages, "gbfs_information", GBFS_CITIES).join(listed, ["poll_id", "city"], "left")
+    announced = announced.unionByName(listed.select("poll_id", "city", F.coalesce("n", F.lit(0)).alias("announced")))
+    received = station_records(pages).groupBy("poll_id", "city").agg(F.count_distinct("station_id").alias("received"))
+    cities = F.explode(F.array(*map(F.lit, [*DIALECTS, *GBFS_CITIES]))).alias("city")
+    polls = pages.select("poll_id").distinct().select("poll_id", cities)
+    found = polls.join(announced, ["poll_id", "city"], "left").join(received, ["poll_id", "city"], "left")
+    found = found.withColumn("received", F.coalesce("received", F.lit(0)))
+    return found.withColumn("complete", F.coalesce(F.col("received") >= F.col("announced"), F.lit(False)))
+
+
 def ingest_station_feeds(
     pages: DataFrame,
     store: TableStore,
     messages_path: str,
     fmt: str = "parquet",
-    chunk_size: int | None = MESSAGE_RECORDS,
     **sink_options: str,
 ) -> DataFrame:
     """Raw pages to canonical records, quarantines and snapshot messages.
 
     Writes ``feed_rejects`` (unreadable pages) and ``gbfs_orphans`` (status
     without information) to the store, publishes one message per city and
-    poll (a poll of more than ``chunk_size`` records takes several) to
-    ``messages_path`` (or a topic with ``fmt="kafka"``), and returns the
+    poll to ``messages_path`` (or a topic with ``fmt="kafka"``), and returns the
     canonical records.
     """
     store.replace(page_rejects(pages), "feed_rejects")
@@ -74,27 +94,25 @@ def ingest_station_feeds(
     records = station_records(pages)
     store.replace(records, "station_records")
     stored = store.read("station_records", schema=records.schema)
-    publish_snapshots(pack_snapshots(stored, chunk_size), messages_path, fmt=fmt, **sink_options)
+    publish_snapshots(pack_snapshots(stored), messages_path, fmt=fmt, **sink_options)
     return stored
 
 
-def upsert_hourly_batch(store: TableStore, messages: DataFrame, batch: DataFrame) -> None:
+def upsert_hourly_batch(store: TableStore, batch: DataFrame) -> None:
     """Bring the hourly table up to date after ``batch`` of new messages.
 
-    The hours ``batch`` touches are recomputed over ``messages`` (all messages
-    so far, the batch included) and upserted; other hours stay as stored.
+    The batch's readings join those stored so far, which are kept by event day.
+    The hours it touches are recomputed from those days alone and upserted; other
+    hours stay as stored. Upserting a batch again changes nothing.
     """
-    touched = hourly_availability(snapshot_readings(batch)).select(*HOURLY_KEYS).distinct()
-    touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Only readings of the touched days can change a touched hour; the day
-        # list (one value per calendar day) becomes a filter below the shuffle.
-        days = [row[0] for row in touched.select(F.to_date("updated_at")).distinct().collect()]
-        readings = snapshot_readings(messages).where(F.to_date("last_reported").isin(days))
-        fresh = join_on_keys(hourly_availability(readings), touched, HOURLY_KEYS, "left_semi")
-        store.upsert(fresh, "stations", HOURLY_KEYS)
-    finally:
-        touched.unpersist()
+    store.replace(snapshot_readings(batch).where("last_reported is not null"), "readings_batch")
+    fresh = store.read("readings_batch", schema=READING)
+    store.upsert(fresh, "readings", READING_KEYS, "last_reported")
+    # One value per calendar day: the partitions that the batch touches.
+    days = [row[0] for row in fresh.select(F.to_date("last_reported")).distinct().collect()]
+    readings = store.read_partitioned("readings").where(F.col(DAY_COLUMN).isin(days))
+    touched = fresh.select("city", "station_id", hour_start(F.col("last_reported")).alias("updated_at")).distinct()
+    store.upsert(join_on_keys(hourly_availability(readings), touched, HOURLY_KEYS, "left_semi"), "stations", HOURLY_KEYS)
 
 
 def run_daily(store: TableStore, as_of: dt.date | str, end_hour: int = 23) -> DataFrame:

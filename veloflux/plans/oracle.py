@@ -468,19 +468,23 @@ ORACLE_SQL.update({
 
 
 CITY_HOURLY_AVAILABILITY_SQL = "WITH" + _HOURLY + """
-SELECT city, updated_at, count(*) AS stations, sum(bikes) AS bikes, sum(capacity) AS capacity,
-       CASE WHEN sum(capacity) <> 0 THEN sum(bikes) / sum(capacity) END AS occupancy_rate
-FROM hourly
+SELECT city, updated_at, count(*) AS stations, sum(bikes) AS bikes, sum(docks) AS capacity,
+       CASE WHEN sum(docks) FILTER (WHERE bikes IS NOT NULL) <> 0
+            THEN (sum(bikes) FILTER (WHERE docks IS NOT NULL)) / (sum(docks) FILTER (WHERE bikes IS NOT NULL))
+            END AS occupancy_rate
+FROM (SELECT *, CASE WHEN city = 'lille' THEN capacity + bikes ELSE capacity END AS docks FROM hourly)
 GROUP BY city, updated_at
 """
 
 STATION_STOCKOUTS_DAILY_SQL = "WITH" + _READINGS + """
 SELECT city, station_id, CAST(last_reported AS DATE) AS day, count(*) AS readings,
        count(*) FILTER (WHERE bikes = 0) AS empty_readings,
-       count(*) FILTER (WHERE capacity > 0 AND bikes >= capacity) AS full_readings,
+       count(*) FILTER (WHERE CASE WHEN city = 'lille' THEN capacity = 0 AND bikes IS NOT NULL
+                                  ELSE capacity > 0 AND bikes >= capacity END) AS full_readings,
        CASE WHEN count(bikes) > 0 THEN (count(*) FILTER (WHERE bikes = 0)) / count(bikes) END AS empty_share,
        CASE WHEN count(bikes) > 0
-            THEN (count(*) FILTER (WHERE capacity > 0 AND bikes >= capacity)) / count(bikes) END AS full_share
+            THEN (count(*) FILTER (WHERE CASE WHEN city = 'lille' THEN capacity = 0 AND bikes IS NOT NULL
+                                  ELSE capacity > 0 AND bikes >= capacity END)) / count(bikes) END AS full_share
 FROM readings
 WHERE last_reported IS NOT NULL
 GROUP BY city, station_id, CAST(last_reported AS DATE)

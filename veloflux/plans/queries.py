@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veloflux.functions import utc_timestamp
-from veloflux.operators import feeds, forecasts, gbfs, occupancy, snapshots, status
-from veloflux.operators.joins import join_small
+from veloflux.operators import feeds, forecasts, gbfs, occupancy, prediction, snapshots, status
 from veloflux.operators.prediction import apply_rain_rule, predict, preview
 from veloflux.plans import jobs
 from veloflux.session import prepare, scratch_path
@@ -143,18 +142,23 @@ def stale_readings(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.stale_readings(_messages(spark, folder))
 
 
+def stale_station_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and day, the stations heard of and those that sent only readings over a day old."""
+    return snapshots.stale_station_summary(_messages(spark, folder))
+
+
 def hourly_table_upsert(spark: SparkSession, folder: str, split=UPSERT_SPLIT) -> DataFrame:
     """Build the hourly table from earlier messages, then upsert a later batch.
 
-    The later batch's keys are recomputed over all messages and upserted; the
-    final table equals the hourly means over everything.
+    Each batch recomputes only the hours it touches; the final table equals
+    the hourly means over everything.
     """
     messages = _messages(spark, folder)
     cut = utc_timestamp(split)
     store = new_store(spark)
     earlier = messages.where(F.col("timestamp") < cut)
-    store.upsert(occupancy.hourly_availability(snapshots.snapshot_readings(earlier)), "stations", jobs.HOURLY_KEYS)
-    jobs.upsert_hourly_batch(store, messages, messages.where(F.col("timestamp") >= cut))
+    jobs.upsert_hourly_batch(store, earlier)
+    jobs.upsert_hourly_batch(store, messages.where(F.col("timestamp") >= cut))
     return store.read("stations")
 
 
@@ -200,6 +204,11 @@ def feed_page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.page_rejects(_pages(spark, folder))
 
 
+def poll_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls that delivered fewer stations of a city than its feed announced, or none."""
+    return jobs.poll_completeness(_pages(spark, folder))
+
+
 def ingest_station_feeds(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark)
     return jobs.ingest_station_feeds(_pages(spark, folder), store, store.path("messages"))
@@ -261,16 +270,25 @@ def rain_prediction_week_baseline(spark: SparkSession, folder: str, as_of=AS_OF)
     return predict(baseline, forecasts.latest_weather(pages, cities))
 
 
-def rain_prediction_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The prediction for every forecast run, each dated by the run's first fetch."""
+def _predictions_of_all_runs(spark: SparkSession, folder: str) -> DataFrame:
     pages, cities = _forecast_inputs(spark, folder)
     runs = forecasts.valid_runs(pages).withColumn("day", F.date_sub("run_date", 7)).drop("run_date")
-    weather = join_small(forecasts.forecast_records(pages, cities), runs, "poll_id", "inner")
+    weather = forecasts.forecast_records(pages, cities).join(runs, "poll_id")
     # Baseline days, one per run date at most: only their readings are aggregated.
     days = [row.day for row in runs.select("day").distinct().collect()]
     readings = snapshots.snapshot_readings(_messages(spark, folder))
     readings = readings.where(F.to_date("last_reported").isin(days))
     baselines = occupancy.baseline_by_day(occupancy.hourly_availability(readings))
-    joined = join_small(baselines, weather, ["city", "day"], "inner")
-    predicted = apply_rain_rule(joined)
+    joined = baselines.join(weather, ["city", "day"])
+    return apply_rain_rule(joined)
+
+
+def rain_prediction_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction for every forecast run, each dated by the run's first fetch."""
+    predicted = _predictions_of_all_runs(spark, folder)
     return predicted.select("poll_id", "city", "station_id", "forecast_at", "proba_rain", "prediction")
+
+
+def prediction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How close every run's predictions came to the bikes observed, with and without the rain rule."""
+    return prediction.prediction_accuracy(_predictions_of_all_runs(spark, folder), _hourly(spark, folder))

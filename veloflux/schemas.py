@@ -22,9 +22,6 @@ def _struct(*fields: tuple) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-# Column added to JSON schemas to catch records Spark could not parse cleanly.
-CORRUPT_COLUMN = "_corrupt_record"
-
 # --- landed tables --------------------------------------------------------
 
 # Message-queue export of snapshot messages (the columns of Spark's Kafka source).
@@ -79,27 +76,11 @@ SNAPSHOT_STATION = _struct(
 )
 
 SNAPSHOT_BODY = _struct(
-    ("stations", ArrayType(SNAPSHOT_STATION)),
+    ("stations", ArrayType(StringType())),
     ("city", StringType()),
-    (CORRUPT_COLUMN, StringType()),
 )
 
-# --- canonical station record ---------------------------------------------
-
-# One normalised station record from any feed dialect.
-STATION_RECORD = _struct(
-    ("poll_id", LongType()),
-    ("city", StringType()),
-    ("page_offset", IntegerType()),
-    ("pos", IntegerType()),
-    ("station_id", StringType()),
-    ("name", StringType()),
-    ("lat", DoubleType()),
-    ("lon", DoubleType()),
-    ("capacity", IntegerType()),
-    ("num_bikes_available", IntegerType()),
-    ("last_reported", TimestampType()),
-)
+# --- readings ----------------------------------------------------------------
 
 # One flattened station reading from a snapshot message.
 READING = _struct(
@@ -159,4 +140,5 @@ STORED_TABLES = {
     "daily": DAILY,
     "weather": WEATHER,
     "prediction": PREDICTION,
+    "readings": READING,
 }
