@@ -36,6 +36,7 @@ BLOCK_IDS = 1 << 16
 CACHED_PIECES = 400_000
 SCHEMA = "shard int, block int, bits int, documents array<long>, offsets array<int>, packed binary"
 _WORD_START = re.compile(r"(?<=\S)(?= )")
+_WIDE_SPACE = re.compile(r"\s\s")
 _caches: dict[int, dict[str, bytes]] = {}
 
 
@@ -142,7 +143,7 @@ def _encoder(definition: str):
     known = _caches.setdefault(hash(definition), {})
 
     def encode(texts: list[str | None]) -> list[bytes]:
-        cut = [_WORD_START.split(text) if text else [] for text in texts]
+        cut = [_pieces(text) if text else [] for text in texts]
         new = list({piece for pieces in cut for piece in pieces}.difference(known))
         if len(known) + len(new) > CACHED_PIECES:
             known.clear()
@@ -152,3 +153,11 @@ def _encoder(definition: str):
         return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
 
     return encode
+
+
+def _pieces(text: str) -> list[str]:
+    """Cut before every space that follows a non-blank character; single spaces allow a plain split."""
+    if _WIDE_SPACE.search(text):
+        return _WORD_START.split(text)
+    first, *rest = text.split(" ")
+    return [first, *[" " + word for word in rest]]
