@@ -23,7 +23,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,11 +35,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 16
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 SCHEMA = "shard int, block int, bits int, documents array<long>, offsets array<int>, packed binary"
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 _WIDE_SPACE = re.compile(r"\s\s")
-_caches: dict[int, dict[str, bytes]] = {}
+_caches: dict[int, list[dict[str, bytes]]] = {}
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -134,27 +136,41 @@ def _encoder(definition: str):
     """A function from texts to their ids as bytes, which remembers the ids of frequent words.
 
     A token never spans the place between a non-blank character and a space, so texts are cut
-    there and each distinct piece is encoded once.
+    there and each distinct piece is encoded once. Remembered pieces are kept in two generations of
+    about CACHED_PIECES: those in use move to the new one, and the old one is dropped when that is full.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    known = _caches.setdefault(hash(definition), {})
+    generations = _caches.setdefault(hash(definition), [{}, {}])
 
     def encode(texts: list[str | None]) -> list[bytes]:
         cut = [_pieces(text) if text else [] for text in texts]
-        new = list({piece for pieces in cut for piece in pieces}.difference(known))
-        if len(known) + len(new) > CACHED_PIECES:
-            known.clear()
-            new = list({piece for pieces in cut for piece in pieces})
+        if len(generations[0]) > CACHED_PIECES:
+            generations[:] = {}, generations[0]
+        known, old = generations
+        new = []
+        for piece in {piece for pieces in cut for piece in pieces}.difference(known):
+            if piece in old:
+                known[piece] = old[piece]
+            else:
+                new.append(piece)
         for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(found.ids, "<u4").tobytes()
+            known[piece] = _little_endian(found.ids)
         return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
 
     return encode
 
 
+def _little_endian(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
 def _pieces(text: str) -> list[str]:
     """Cut before every space that follows a non-blank character; single spaces allow a plain split."""
     if _WIDE_SPACE.search(text):
