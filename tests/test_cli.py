@@ -28,3 +28,12 @@ def test_daily_weather_and_predict_from_the_command_line(spark):
                     "--messages", messages], spark)
     assert_same_rows(rows_of(records), rows_of(queries.ingest_station_feeds(spark, folder)))
     assert spark.read.parquet(messages).count() > 0
+
+
+def test_ingest_publishes_to_a_topic(spark, monkeypatch):
+    given = {}
+    monkeypatch.setattr(jobs, "publish_snapshots", lambda messages, path, **options: given.update(options, path=path))
+    pages = os.path.join(data_folder("sf0.001"), "feed_pages.parquet")
+    main(["--store", scratch_path(spark, "store"), "ingest", "--pages", pages, "--messages", "bikes",
+          "--format", "kafka", "--bootstrap-servers", "host:9092"], spark)
+    assert given == {"path": None, "fmt": "kafka", "topic": "bikes", "kafka.bootstrap.servers": "host:9092"}

@@ -108,6 +108,17 @@ def test_late_reading_revises_its_hour_unless_watermarked(spark, watermark, expe
     assert [r.bikes for r in hour10] == [expected]
 
 
+@pytest.mark.parametrize("watermark, expected", [(None, 6.0), ("2 hours", 3.0)])
+def test_station_streams_pass_on_the_watermark(spark, watermark, expected):
+    landing, store = scratch_path(spark, "landing"), TableStore(spark, scratch_path(spark, "store"))
+    checkpoints, log = scratch_path(spark, "checkpoints"), scratch_path(spark, "log")
+    for i, batch in enumerate(_late_reading_batches(spark)):
+        land(batch, landing, f"f{i}")
+        await_all(run_station_streams(stream_of(spark, landing), store, checkpoints, log, available_now=True, watermark=watermark))
+    hour10 = store.read("stations").where(F.hour("updated_at") == 10).collect()
+    assert [r.bikes for r in hour10] == [expected]
+
+
 def test_copies_of_a_message_count_once_in_stream(spark):
     t = epoch(BASE_TIME)
     one = message(0, 7, "lyon", [station("s1", 2, 10, t)])

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--pages", required=True, help="landed feed pages (Parquet)")
     ingest.add_argument("--messages", required=True, help="folder (or topic with --format kafka) for messages")
     ingest.add_argument("--format", default="parquet")
+    ingest.add_argument("--bootstrap-servers", help="Kafka bootstrap servers")
 
     daily = jobs.add_parser("daily", help="yesterday's occupancy report")
     daily.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
@@ -58,6 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument("--log", required=True, help="folder of the readings log")
     streams.add_argument("--rocksdb", action="store_true")
     streams.add_argument("--dedupe-within", help="bound on remembered deliveries, such as '1 day'")
+    streams.add_argument("--watermark", help="how late a reading may revise its hour, such as '2 days' (default: any time)")
+    streams.add_argument("--starting", choices=["earliest", "latest"], default="earliest",
+                         help="where a first start begins; a restart resumes from its checkpoints")
     return parser
 
 
@@ -75,6 +80,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
     store = TableStore(spark, args.store)
     if args.job == "ingest":
         pages = read_landed_at(spark, args.pages, "feed_pages")
+        if args.format == "kafka":
+            topic = {"kafka.bootstrap.servers": args.bootstrap_servers, "topic": args.messages}
+            return jobs.ingest_station_feeds(pages, store, None, fmt="kafka", **topic)
         return jobs.ingest_station_feeds(pages, store, args.messages, fmt=args.format)
     if args.job == "daily":
         return jobs.run_daily(store, args.as_of, end_hour=args.end_hour)
@@ -88,9 +96,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
     options = {}
     if args.format == "kafka":
         options = {"kafka.bootstrap.servers": args.bootstrap_servers, "subscribe": args.source}
-    stream = read_snapshot_stream(spark, None if args.format == "kafka" else args.source, fmt=args.format, **options)
+    stream = read_snapshot_stream(spark, None if args.format == "kafka" else args.source, args.format, args.starting,
+                                  os.path.join(args.checkpoints, "start-offsets"), **options)
     running = run_station_streams(stream, store, args.checkpoints, args.log, rocksdb=args.rocksdb,
-                                  dedupe_within=args.dedupe_within)
+                                  dedupe_within=args.dedupe_within, watermark=args.watermark)
     await_all(running)
     return running
 

@@ -78,7 +78,7 @@ def poll_completeness(pages: DataFrame) -> DataFrame:
 def ingest_station_feeds(
     pages: DataFrame,
     store: TableStore,
-    messages_path: str,
+    messages_path: str | None,
     fmt: str = "parquet",
     **sink_options: str,
 ) -> DataFrame:

@@ -214,6 +214,7 @@ def run_station_streams(
     latest_trigger: str | None = LATEST_TRIGGER,
     rocksdb: bool = False,
     dedupe_within: str | None = None,
+    watermark: str | None = None,
 ) -> list[StreamingQuery]:
     """Read the snapshot stream once and keep the hourly, live-status and log tables.
 
@@ -227,7 +228,8 @@ def run_station_streams(
     table queries then consume it; otherwise all three run side by side.
     Returns the queries; pass them to ``await_all`` to watch every one.
     ``rocksdb=True`` keeps their state in RocksDB (see ``use_rocksdb_state``);
-    ``dedupe_within`` bounds the log query's memory of delivered messages.
+    ``dedupe_within`` bounds the log query's memory of delivered messages, and
+    ``watermark`` the hourly query's: readings later than that no longer revise their hour.
     """
     spark = messages.sparkSession
     if rocksdb:
@@ -238,7 +240,7 @@ def run_station_streams(
         await_all([log])
     readings = read_readings_log(spark, log_path)
     hourly = start_hourly_from_readings(readings, store, os.path.join(checkpoint_root, "hourly"), hourly_trigger,
-                                        available_now)
+                                        available_now, watermark)
     latest = start_latest_from_readings(readings, store, os.path.join(checkpoint_root, "latest"), "arrival",
                                         latest_trigger, available_now)
     return [log, hourly, latest]
