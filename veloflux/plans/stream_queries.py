@@ -16,9 +16,6 @@ from veloflux.session import prepare, scratch_path
 from veloflux.sources.stream import read_snapshot_stream
 from veloflux.streaming import streams
 
-# Lateness bound of the bounded-state hourly stream.
-HOURLY_WATERMARK = "2 hours"
-
 
 def snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot export in ``folder`` as a message stream."""
@@ -51,20 +48,6 @@ def stream_hourly_availability(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("stations")
 
 
-def stream_hourly_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly means that ignore readings more than two hours behind the newest."""
-    store = new_store(spark)
-    query = streams.start_hourly(
-        snapshot_stream(spark, folder),
-        store,
-        scratch_path(spark, "checkpoint"),
-        available_now=True,
-        watermark=HOURLY_WATERMARK,
-    )
-    streams.await_all([query])
-    return store.read("stations")
-
-
 def _latest(spark: SparkSession, folder: str, by: str) -> DataFrame:
     store = new_store(spark)
     query = streams.start_latest(
