@@ -14,7 +14,7 @@ are indexed. The steps:
    expanded to members and verified. This joins large families of near copies with one
    comparison per member.
 4. Groups that still are in different components, but share a list, are
-   compared as pairs. A parity signature bounds the sets' difference from
+   compared as pairs, unless the place of the shared shingle rules them out. A parity signature bounds the sets' difference from
    below, so hopeless pairs never reach the exact check.
 
 The result is exact: no pair of different components that could link is skipped.
@@ -65,8 +65,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, percent: int =
 
     heads = nodes.where("id = group").select("group")
     index = filled.join(heads, filled.doc_id == heads.group, "left_semi").select(
-        F.explode("prefix").alias("shingle"), F.col("doc_id").alias("group"), "n_shingles"
+        F.posexplode("prefix").alias("place", "shingle"), F.col("doc_id").alias("group"), "n_shingles"
     )
+    index = index.withColumn("rest", F.col("n_shingles") - F.col("place")).drop("place")
     common = stored(index.groupBy("shingle").count().where("count > 1").select("shingle"), "common-shingles")
     index = stored(narrow_join(index, common, ["shingle"]), "shingle-index")
 
@@ -103,11 +104,20 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def _open_pairs(nodes: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different components whose groups share a prefix shingle and may link."""
+    """Pairs of nodes in different components whose groups share a prefix shingle and may link.
+
+    Sets that link have a first common shingle, and from it on (``rest``) each must hold all that they
+    share. Entries too near their set's end for any partner in the list go before the list is joined.
+    """
     spread = nodes.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     lists = index.join(spread, "group")
-    mixed = lists.groupBy("shingle").agg(F.min("low").alias("main"), F.max("high").alias("top")).where("main < top")
-    lists = lists.join(mixed.drop("top"), "shingle")
+    mixed = lists.groupBy("shingle").agg(
+        F.min("low").alias("main"), F.max("high").alias("top"), F.min("n_shingles").alias("smallest")
+    ).where("main < top")
+    partner = F.greatest(F.col("smallest") * 100, F.col("n_shingles") * percent)
+    lists = lists.join(mixed.drop("top"), "shingle").where(
+        F.col("rest") * (100 + percent) * 100 >= (F.col("n_shingles") * 100 + partner) * percent
+    )
     outside = lists.where("low <> main or high <> main").alias("x")
     apart = ~((F.col("x.low") == F.col("x.high")) & (F.col("y.low") == F.col("y.high")) & (F.col("x.low") == F.col("y.low")))
     pairs = outside.join(
@@ -115,7 +125,8 @@ def _open_pairs(nodes: DataFrame, index: DataFrame, percent: int) -> DataFrame:
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.group") != F.col("y.group"))
         & apart
-        & _similar_size(F.col("x.n_shingles"), F.col("y.n_shingles"), percent),
+        & _similar_size(F.col("x.n_shingles"), F.col("y.n_shingles"), percent)
+        & (F.least("x.rest", "y.rest") * (100 + percent) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * percent),
     ).select(F.least("x.group", "y.group").alias("one"), F.greatest("x.group", "y.group").alias("two"))
     within = spread.where("low < high").select(F.col("group").alias("one"), F.col("group").alias("two"))
     pairs = pairs.distinct().unionAll(within)
