@@ -144,6 +144,15 @@ def test_junk_is_rejected_and_prose_kept(spark):
     assert kept == set(range(1, 41))
 
 
+def test_verdicts_hold_at_every_corpus_size(spark):
+    junk = [" ".join(w + "&&&" for w in prose(i, 200).split()) for i in range(4)]
+    for size in (20, 600):
+        good = table(spark, [prose(i, 200) for i in range(size)])
+        docs = good.unionAll(table(spark, [*junk, prose(-1, 200)], 1001))
+        kept = {r.doc_id for r in quality_rules.judge(docs, quality_rules.likelihood_ratios(docs, good)).where("kept").collect()}
+        assert kept == {*range(1, size + 1), 1005}
+
+
 OPERATORS = {
     "lines": drop_lines,
     "near duplicates": ngram_join.near_duplicates,
