@@ -136,6 +136,17 @@ def test_random_tokens_are_told_from_long_words():
     assert max(map(secret_scan.evidence, ["antidisestablishmentarianism", "a" * 30, letters, "https-example-index-page"])) <= 4
 
 
+def test_random_tokens_are_found_in_every_encoding():
+    rng = random.Random(6)
+    digits, letters = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    for symbols, size, least in ((digits + "ABCDEF", 32, 12), (digits + "abcdef", 22, 8), (digits + letters, 80, 24), (digits, 100, 12)):
+        keys = ["".join(rng.choice(symbols) for _ in range(size)) for _ in range(40)]
+        assert sorted(map(secret_scan.evidence, keys))[2] >= least
+    grouped = "-".join("".join(rng.choice(digits + "ABCDEF") for _ in range(size)) for size in (8, 4, 4, 4, 12))
+    assert secret_scan.evidence(grouped) >= 12
+    assert max(map(secret_scan.evidence, ["DE00000000000000123456", "2024-01-31-12-00-00-000", "snake_case_variable_name", "-" * 30])) <= 4
+
+
 def test_junk_is_rejected_and_prose_kept(spark):
     good = table(spark, [prose(i, 200) for i in range(40)])
     junk = table(spark, [" ".join(w + "&&&" for w in prose(i, 200).split()) for i in range(10)] + ["few words", "a b c d e " * 9], 100)

@@ -2,11 +2,13 @@
 
 Assignments to password-like names, access key ids and long hexadecimal runs are found by
 pattern. Keys in other encodings give themselves away by looking random. For each long token
-the narrowest alphabet that holds it is taken as its encoding (decimal, hexadecimal, base 32,
-base 64), and three tests compare it with what ordinary text gives:
+the narrowest alphabet that holds it is taken as its encoding (decimal, hexadecimal, letters, base 32,
+letters and digits, base 64; hyphens and underscores may group the symbols of one letter case), and three tests
+compare it with what ordinary text gives in that encoding:
 
-* chi-squared: ordinary text uses few letters often, a key uses its alphabet evenly;
-* runs: ordinary text rarely changes between lower case, upper case and digits, a key does all the time;
+* chi-squared: ordinary text uses few symbols often, a key uses its alphabet evenly;
+* runs: ordinary text rarely changes between lower case, upper case and digits (a number: between
+  low and high digits), a key does all the time;
 * serial correlation: counted or repeated sequences are even and varied too, but
   each symbol predicts the next, so a strong correlation rules a token out.
 
@@ -38,16 +40,22 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ASSIGN_HINTS = [b"passw", b"secret", b"token", b"api"]
 LONG = [(1, re.compile(r"AKIA[A-Z0-9]{16,}")), (2, re.compile(r"[0-9a-f]{24,}"))]
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
-ALPHABETS = [
-    (10, re.compile(r"[0-9]+")), (16, re.compile(r"[0-9a-f]+|[0-9A-F]+")), (32, re.compile(r"[A-Z2-7]+")), (64, re.compile(r".+"))
+# Number of symbols, form, and what ordinary text does: chance that two of its symbols agree, and that neighbours differ in
+# class. Ordinary numbers are dates, round amounts and padded counters; ordinary hexadecimal is words of the letters a to f.
+ENCODINGS = [
+    (10, re.compile(r"[0-9]+"), 0.28, 0.27),
+    (16, re.compile(r"[0-9a-f]+|[0-9A-F]+"), 0.26, 0.08),
+    (26, re.compile(r"[a-z]+|[A-Z]+"), 0.066, 0.08),
+    (32, re.compile(r"[a-z2-7]+|[A-Z2-7]+"), 0.066, 0.08),
+    (36, re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 0.066, 0.08),
+    (62, re.compile(r"[0-9A-Za-z]+"), 0.066, 0.08),
+    (64, re.compile(r".+"), 0.066, 0.08),
 ]
+ONE_CASE = 36
 SPANS = "array<struct<start:long,kind:int,stop:long>>"
 SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("stop", pa.int64())])
 TESTED = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("length_class", pa.int32()), ("evidence", pa.int32())])
 
-# What ordinary words do: chance that two of their letters agree, and that neighbours differ in class.
-TEXT_COINCIDENCE = 0.066
-TEXT_CHANGES = 0.08
 EVIDENCE_STEPS = 4
 
 
@@ -114,20 +122,22 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def evidence(token: str) -> int:
     """How strongly a token speaks against ordinary text: -EVIDENCE_STEPS * log10(p), rounded down."""
+    symbols = token.replace("-", "").replace("_", "")
+    alphabet, _, coincidence, change = next(e for e in ENCODINGS if e[1].fullmatch(symbols if e[0] <= ONE_CASE else token))
+    token = symbols if alphabet <= ONE_CASE else token
     size = len(token)
-    alphabet = next(k for k, pattern in ALPHABETS if pattern.fullmatch(token))
     codes = np.frombuffer(token.encode(), np.uint8).astype(float)
     counts = np.unique(codes, return_counts=True)[1]
     spread = codes.std()
     if spread == 0 or abs(np.mean((codes[1:] - codes.mean()) * (codes[:-1] - codes.mean())) / spread**2) * math.sqrt(size) > 3.3:
         return 0
     chi = alphabet / size * float((counts**2).sum()) - size
-    text_mean = alphabet - 1 + (size - 1) * (alphabet * TEXT_COINCIDENCE - 1)
-    if alphabet < 32 or chi > alphabet - 1 + 4 * math.sqrt(2 * (alphabet - 1)):
+    text_mean = alphabet - 1 + (size - 1) * (alphabet * coincidence - 1)
+    if chi > alphabet - 1 + 4 * math.sqrt(2 * (alphabet - 1)):
         return 0
     even = 0.5 * math.erfc((text_mean - chi) / math.sqrt(2 * (2 * (alphabet - 1) + 4 * max(text_mean - alphabet + 1, 0))) / math.sqrt(2))
-    kinds = np.digitize(codes, [58, 91])
+    kinds = np.digitize(codes, [53] if alphabet == 10 else [58, 91])
     changes = int((kinds[1:] != kinds[:-1]).sum())
-    runs = sum(math.comb(size - 1, k) * TEXT_CHANGES**k * (1 - TEXT_CHANGES) ** (size - 1 - k) for k in range(changes, size)) if size < 400 else float(changes < size * 0.2)
+    runs = sum(math.comb(size - 1, k) * change**k * (1 - change) ** (size - 1 - k) for k in range(changes, size)) if size < 400 else float(changes < size * min(2.5 * change, 0.4))
     both = max(even * min(runs, 1.0), 1e-300)
     return int(-EVIDENCE_STEPS * math.log10(both * (1 - math.log(both))))
