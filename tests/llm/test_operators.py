@@ -88,6 +88,13 @@ def test_contexts_reveal_numbers_that_no_pattern_knows(spark):
     assert [(s.start, s.kind, s.stop) for s in found[32]] == [(2, 0, 15), (26, 1, 33)]
 
 
+def test_discovered_numbers_may_have_spaces_dots_and_brackets(spark):
+    numbers = ["555 01 02 03", "4111 1111 1111 1112", "555.010.1234", "(555) 010-1234", "555-0199-22"]
+    texts = [f"{prose(i, 5)} call me on +1 555 010 {1000 + i} bye" for i in range(60)] + [f"so call me on {n} 5 times" for n in numbers]
+    found = {r.doc_id: r.spans for r in personal_data.personal_data(table(spark, texts)).collect()}
+    assert [[(s.start, s.kind, s.stop) for s in found[61 + i]] for i in range(5)] == [[(14, 3, 14 + len(n))] for n in numbers]
+
+
 def test_leaks_are_found_with_words_replaced(spark):
     item = prose(7, 30)
     changed = item.split()

@@ -34,7 +34,9 @@ PATTERNS = [
     r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     r"[0-9](?:[\x20-]?[0-9])++",
     r"\+[0-9][\x20().0-9-]+[0-9]",
-    r"(?<![A-Za-z0-9-])[A-Za-z-]{0,8}[0-9][0-9A-Za-z-]{5,}+",
+    # Groups of digits with single spaces, dots or brackets between them, or one unbroken token.
+    r"(?<![A-Za-z0-9-])(?:\(?[0-9]{1,5}+(?:(?:\)[\x20.]?|[\x20.]\(?)[0-9]{2,8}+(?![0-9A-Za-z])){1,7}+"
+    r"(?:-[0-9]{2,8}+(?![0-9A-Za-z]))*+(?!-[0-9A-Za-z])|[A-Za-z-]{0,8}[0-9][0-9A-Za-z-]{5,}+)",
 ]
 NEEDS = ["@", ".", None, "+", None]
 CONTEXT_CHARACTERS = 48
