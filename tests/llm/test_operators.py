@@ -105,6 +105,15 @@ def test_leaks_are_found_with_words_replaced(spark):
     assert sorted((r.doc_id, r.item_id, r.first_word, round(r.share, 2)) for r in found) == [(1, 1, 60, 1.0), (2, 1, 0, 0.93)]
 
 
+def test_long_passages_count_whatever_the_items_length(spark):
+    item = prose(7, 400).split()
+    passage = item[100:140]
+    passage[9] = "other"
+    docs = table(spark, [f"{prose(8)} {' '.join(passage)} {prose(9)}", f"{prose(8)} {' '.join(item[100:110])} {prose(9)}"])
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[90:149]))], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()) == [(1, 1), (1, 2)]
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     docs = spark.range(6000).selectExpr("id as doc_id", "'abc' as text", "if(id < 5000, 'big', 'small') as source")
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0), ("absent", 9.0)], "source string, weight double")

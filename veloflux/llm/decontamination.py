@@ -6,7 +6,8 @@ benchmark items and of the documents is hashed under a few fixed masks. A bit
 table of fixed size, filled from the words that all masks look at, drops nearly all
 document windows inside the scan; the rest join the benchmark's hashes. Around every hit
 the two texts are then compared word by word, and a document counts as
-contaminated by an item if at least ``min_share`` of the item's words stand there in place.
+contaminated by an item if at least ``min_share`` of the item's words stand there in place, or if
+it holds a long passage of it: ``min_words`` equal words that make up ``min_share`` of the words they span.
 
 Everything runs as DataFrame expressions. Words are split at ASCII white space and lower-cased.
 
@@ -31,7 +32,7 @@ CORE = [i for i in range(SPAN) if all(mask[i] == "1" for mask in MASKS)]
 SPACE = "[\\x20\\x09-\\x0D]+"
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.7) -> DataFrame:
+def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.7, min_words: int = 13) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, first_word (of the match), share."""
     items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_text is not null")
     masked = F.posexplode(F.array(*[_hash(places) for places in MASKED])).alias("mask", "hash")
@@ -46,12 +47,16 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float =
         .distinct()
     )
     hits = stored(hits, "benchmark-hits")
-    found = _compared(hits, items, documents).where(F.col("share") >= min_share)
+    found = _compared(hits, items, documents, min_words)
+    found = found.where((F.col("share") >= min_share) | (F.col("shortest") * min_share <= min_words)).drop("shortest")
     return documents.select("doc_id", *text_key()).join(found, TEXT_KEY).drop(*TEXT_KEY)
 
 
-def _compared(hits: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
-    """Text key, item_id, first_word and the share of the item's words that the text has in place, over all of its hits."""
+def _compared(hits: DataFrame, items: DataFrame, documents: DataFrame, min_words: int) -> DataFrame:
+    """Text key, item_id, first_word and the share of the item's words that the text has in place, over all of its hits.
+
+    ``shortest`` is the least number of successive words with ``min_words`` equal ones, NULL if there are fewer.
+    """
     texts = narrow_join(documents.select(*text_key(), "text"), hits.select(*TEXT_KEY).distinct(), TEXT_KEY)
     around = hits.join(items, "item_id").join(texts.dropDuplicates(TEXT_KEY), TEXT_KEY)
     around = around.select(
@@ -64,13 +69,16 @@ def _compared(hits: DataFrame, items: DataFrame, documents: DataFrame) -> DataFr
         F.sequence(F.lit(0), F.col("size") - 1),
         lambda i: F.get("wanted", i) == F.get("here", i + F.least(F.col("shift"), F.lit(0))),
     )
+    ends = F.slice("equal", min_words, F.size("equal"))
+    span = F.array_min(F.zip_with(ends, "equal", lambda last, first: last - first + 1))
     return (
-        around.select(*TEXT_KEY, "item_id", "shift", "size", F.explode(equal).alias("word"))
+        around.select(*TEXT_KEY, "item_id", "shift", "size", equal.alias("equal"))
+        .select(*TEXT_KEY, "item_id", "shift", "size", F.explode("equal").alias("word"), span.alias("span"))
         .groupBy(*TEXT_KEY, "item_id", "size", "word")
-        .agg(F.min("shift").alias("shift"))
+        .agg(F.min("shift").alias("shift"), F.min("span").alias("span"))
         .groupBy(*TEXT_KEY, "item_id", "size")
-        .agg(F.greatest(F.min("shift"), F.lit(0)).alias("first_word"), F.count("*").alias("equal"))
-        .select(*TEXT_KEY, "item_id", "first_word", (F.col("equal") / F.col("size")).alias("share"))
+        .agg(F.greatest(F.min("shift"), F.lit(0)).alias("first_word"), F.count("*").alias("equal"), F.min("span").alias("shortest"))
+        .select(*TEXT_KEY, "item_id", "first_word", (F.col("equal") / F.col("size")).alias("share"), "shortest")
     )
 
 
