@@ -163,6 +163,16 @@ def test_random_tokens_are_found_in_every_encoding():
     assert max(map(secret_scan.evidence, ["DE00000000000000123456", "2024-01-31-12-00-00-000", "snake_case_variable_name", "-" * 30])) <= 4
 
 
+def test_languages_without_spaces_are_learnt(spark):
+    rng = random.Random(7)
+    runs = ["".join(rng.choice("กขคงจฉชซญดตถ") for _ in range(900)) for _ in range(6)]
+    rows = [(i, "th", run) for i, run in enumerate(runs)] + [(i, "en", prose(i)) for i in range(6, 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    pieces = ["▁", *"abcdefghijklmnopqrstuvwxyz0123456789กขคงจฉชซญดตถ"]
+    found = language_id.identify(docs, language_id.train(docs, pieces)).collect()
+    assert all(r.lang_pred == r.lang for r in found)
+
+
 def test_junk_is_rejected_and_prose_kept(spark):
     good = table(spark, [prose(i, 200) for i in range(40)])
     junk = table(spark, [" ".join(w + "&&&" for w in prose(i, 200).split()) for i in range(10)] + ["few words", "a b c d e " * 9], 100)

@@ -16,6 +16,7 @@ their own; an empty table gives an empty table. Columns of the input whose names
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -156,18 +157,26 @@ class _Lattice:
         """Pieces of a word and how often each is expected, if every cut into n pieces has weight V ** -n."""
         if key not in self.counted:
             size, edges = self.edges(data, words, sample)
-            even, forward, backward = 1 / len(self.ids), [0.0] * (size + 1), [0.0] * (size + 1)
-            # Steps are relative to ``even ** (1 / 4)`` per character, which keeps long words in range.
-            step = even**0.25
-            weight = [(even if piece >= 0 else UNKNOWN) / step ** (end - start) for start, end, piece in edges]
-            forward[0] = backward[size] = 1.0
-            for (start, end, _), w in zip(edges, weight):
-                forward[end] += forward[start] * w
-            for (start, end, _), w in zip(reversed(edges), reversed(weight)):
-                backward[start] += backward[end] * w
+            # Sums are kept as logarithms, so that words of any length count.
+            known, unknown = -math.log(len(self.ids)), math.log(UNKNOWN)
+            before, after = [[] for _ in range(size + 1)], [[] for _ in range(size + 1)]
+            for start, end, piece in edges:
+                weight = known if piece >= 0 else unknown
+                before[end].append((start, weight))
+                after[start].append((end, weight))
+            forward, backward = [0.0] * (size + 1), [0.0] * (size + 1)
+            for end in range(1, size + 1):
+                forward[end] = _log_sum([forward[start] + weight for start, weight in before[end]])
+            for start in range(size - 1, -1, -1):
+                backward[start] = _log_sum([backward[end] + weight for end, weight in after[start]])
             whole = forward[size]
-            used = [(piece, forward[start] * w * backward[end] / whole) for (start, end, piece), w in zip(edges, weight) if piece >= 0 and 0 < whole < 1e300]
+            used = [(piece, math.exp(forward[start] + known + backward[end] - whole)) for start, end, piece in edges if piece >= 0]
             if len(self.counted) > CACHED_WORDS:
                 self.counted.clear()
             self.counted[key] = np.array([p for p, _ in used], np.int64), np.array([n for _, n in used], float)
         return self.counted[key]
+
+
+def _log_sum(logs: list[float]) -> float:
+    top = max(logs)
+    return top + math.log(sum(math.exp(x - top) for x in logs))
