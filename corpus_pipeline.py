@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veloflux.llm import decontamination, mixing, ngram_join, quality_rules, token_files
-from veloflux.llm.storage import stored
+from veloflux.llm.storage import TEXT_KEY, stored, text_key
 from veloflux.session import scratch_path
 
 
@@ -37,8 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # The text's key stands in for the id, which may be NULL or shared by different texts.
+    texts = docs.select(F.struct(*text_key()).alias("doc_id"), "text")
+    leaks = decontamination.contaminated(texts, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = leaks.select("doc_id.*").distinct()
+    return docs.select("*", *text_key()).join(found, TEXT_KEY, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

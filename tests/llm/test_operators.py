@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from veloflux.llm import (
     decontamination,
     language_id,
@@ -114,6 +115,14 @@ def test_long_passages_count_whatever_the_items_length(spark):
     assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()) == [(1, 1), (1, 2)]
 
 
+def test_leaks_go_by_text_where_ids_are_missing_or_shared(spark, tmp_path):
+    item = prose(7, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, item), (None, "kept one"), (5, item), (5, "kept two")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in kept) == ["kept one", "kept two"]
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     docs = spark.range(6000).selectExpr("id as doc_id", "'abc' as text", "if(id < 5000, 'big', 'small') as source")
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0), ("absent", 9.0)], "source string, weight double")
