@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from veloflux.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
+    license_scan,
     line_dedup,
     mixing,
     ngram_join,
+    periodic_runs,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -99,6 +102,45 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_classifier.predict(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
+def collapsed_repeats(documents: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the strongest one, and digests of all runs and of the words left."""
+    found = periodic_runs.periodic_runs(documents.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    top = F.col("strongest")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), top.start.alias("start"), top.length.alias("length"), top.period.alias("period"),
+        F.floor(1000 * top.length / top.period).alias("exponent_milli"),
+        _digest(F.concat_ws("", lines)).alias("runs_sha256"), _digest("collapsed").alias("collapsed_sha256"),
+    )
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, with digests of the new text and of the text rebuilt from it."""
+    found = fill_in_middle.fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = _digest(fill_in_middle.original_text()).alias("restored_sha256")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _digest("output").alias("output_sha256"), restored)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences: places and labels of the fixed phrases, all labels, and how strong the best evidence is."""
+    found = license_scan.licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(labels: Column) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(labels)))
+
+    places, every = F.col("phrases.first_word"), F.concat("phrases", "detections")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"), listed(F.transform(every, lambda d: d.label)).alias("labels"),
+        F.coalesce(F.array_max(F.transform(every, lambda d: d.strength)), F.lit(0.0)).alias("score"),
+    )
+
+
+def _digest(text: Column | str) -> Column:
+    """SHA-256 of a text in UTF-8, as lower-case hexadecimal digits."""
+    return F.sha2((F.col(text) if isinstance(text, str) else text).cast("binary"), 256)
+
+
 def _id_remainder(by: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % by
 
@@ -111,5 +153,8 @@ def _span_columns(kinds: list[str], more: tuple[str, ...] = ()) -> list[Column]:
         parts = F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start, s.stop))
         return F.concat_ws(",", parts)
 
-    counts = [F.size(F.filter("base", lambda s, i=i: s.kind == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(kinds)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(kinds)]
     return [*counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans")]

@@ -70,10 +70,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def find_words(texts: Texts) -> Words:
+def find_words(texts: Texts, is_word: np.ndarray = IS_WORD) -> Words:
+    """Maximal runs of bytes that ``is_word``, a table of 256 flags, counts as part of a word."""
     data, bounds = texts
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = IS_WORD[data]
+    inside[:-1] = is_word[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = bounds[1:-1]
