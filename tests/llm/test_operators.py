@@ -13,13 +13,17 @@ import pytest
 import corpus_pipeline
 from veloflux.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
+    license_scan,
     line_dedup,
     mixing,
     ngram_join,
+    periodic_runs,
     personal_data,
     quality_classifier,
     quality_rules,
+    queries,
     secret_scan,
     token_files,
 )
@@ -123,6 +127,25 @@ def test_leaks_go_by_text_where_ids_are_missing_or_shared(spark, tmp_path):
     assert sorted(r.text for r in kept) == ["kept one", "kept two"]
 
 
+def test_near_copies_go_by_row_where_ids_are_missing_or_shared(spark, tmp_path):
+    docs = spark.createDataFrame([(None, prose(1)), (None, prose(1)), (5, prose(2)), (5, prose(3)), (6, "")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), str(tmp_path)).collect()
+    assert sorted(r.text for r in kept) == sorted(["", prose(1), prose(2), prose(3)])
+
+
+def test_repeated_lines_are_read_from_any_folder(spark, tmp_path):
+    table(spark, [f"own {i}\nshared" for i in range(12)]).write.parquet(str(tmp_path / "a b%20c" / "documents.parquet"))
+    assert {r.n_dropped for r in queries.repeated_lines_dropped(spark, str(tmp_path / "a b%20c")).collect()} == {1}
+
+
+def test_long_random_tokens_are_judged_like_short_ones():
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choice(letters) for _ in range(size)) for size in (300, 399, 400, 401, 3000)]
+    assert min(map(secret_scan.evidence, keys)) > 100
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     docs = spark.range(6000).selectExpr("id as doc_id", "'abc' as text", "if(id < 5000, 'big', 'small') as source")
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0), ("absent", 9.0)], "source string, weight double")
@@ -186,7 +209,7 @@ def test_junk_is_rejected_and_prose_kept(spark):
     good = table(spark, [prose(i, 200) for i in range(40)])
     junk = table(spark, [" ".join(w + "&&&" for w in prose(i, 200).split()) for i in range(10)] + ["few words", "a b c d e " * 9], 100)
     docs = good.unionAll(junk)
-    kept = {r.doc_id for r in quality_rules.judge(docs, quality_rules.likelihood_ratios(docs, good, smoothing=0.01)).where("kept").collect()}
+    kept = {r.doc_id for r in quality_rules.judge(docs, quality_rules.likelihood_ratios(docs, good)).where("kept").collect()}
     assert kept == set(range(1, 41))
 
 
@@ -199,7 +222,16 @@ def test_verdicts_hold_at_every_corpus_size(spark):
         assert kept == {*range(1, size + 1), 1005}
 
 
+def leaks(df):
+    benchmark = df.sparkSession.createDataFrame([(None, prose(1)), (None, prose(2))], "item_id long, text string")
+    return decontamination.contaminated(df, benchmark)
+
+
 OPERATORS = {
+    "leaks": leaks,
+    "periodic runs": periodic_runs.periodic_runs,
+    "fill in the middle": fill_in_middle.fill_in_middle,
+    "licenses": license_scan.licenses,
     "lines": drop_lines,
     "near duplicates": ngram_join.near_duplicates,
     "mix": lambda df: mixing.mix_sources(df, mixing.tempered_weights(df)),
@@ -215,5 +247,5 @@ OPERATORS = {
 def test_odd_rows_and_empty_tables(spark, odd, name):
     found = OPERATORS[name](odd)
     assert len(found.columns) == len(set(found.columns))
-    assert name == "mix" or len(found.collect()) == 7
+    assert name == "mix" or len(found.collect()) == (2 if name == "leaks" else 7)
     assert OPERATORS[name](odd.limit(0)).collect() == []

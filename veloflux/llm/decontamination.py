@@ -34,7 +34,8 @@ SPACE = "[\\x20\\x09-\\x0D]+"
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.7, min_words: int = 13) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, first_word (of the match), share."""
-    items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_text is not null")
+    # The text tells items apart that have no id or share one.
+    items = benchmark.select(F.struct("item_id", *text_key()).alias("item_id"), F.col("text").alias("item_text")).where("item_text is not null")
     masked = F.posexplode(F.array(*[_hash(places) for places in MASKED])).alias("mask", "hash")
     seeds = _windows(items.select("item_id", _words("item_text").alias("words")), ["item_id"])
     seeds = stored(seeds.select("item_id", F.col("place").alias("item_place"), _hash(CORE).alias("core"), masked), "benchmark-seeds")
@@ -49,6 +50,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float =
     hits = stored(hits, "benchmark-hits")
     found = _compared(hits, items, documents, min_words)
     found = found.where((F.col("share") >= min_share) | (F.col("shortest") * min_share <= min_words)).drop("shortest")
+    found = found.withColumn("item_id", F.col("item_id.item_id"))
     return documents.select("doc_id", *text_key()).join(found, TEXT_KEY).drop(*TEXT_KEY)
 
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veloflux.llm.storage import stored
+
 
 def tempered_weights(documents: DataFrame, power: float = 0.7) -> DataFrame:
     """(source, weight): shares of text raised to ``power``, which lifts small sources without a list of targets."""
@@ -35,7 +37,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, epochs: float = 1.0, s
     )
     totals = sizes.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
     rate = F.col("weight") / totals.select("all_weight").scalar() * totals.select("all_size").scalar() * epochs / F.col("size")
-    steps = sizes.select("target", rate.alias("rate")).select("target", _poisson_steps().alias("steps"))
+    # One row per source; once it is written, Spark knows its size and broadcasts it, so no text is shuffled by source.
+    steps = stored(sizes.select("target", rate.alias("rate")).select("target", _poisson_steps().alias("steps")), "source-rates")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) * F.lit(2.0**-53)
     copies = F.size(F.filter("steps", lambda step: step <= draw))
     drawn = documents.join(steps, F.col("source").eqNullSafe(F.col("target"))).withColumn("copy_number", copies)

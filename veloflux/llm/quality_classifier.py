@@ -49,7 +49,6 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 8000, cost: flo
         return Model(np.zeros(BUCKETS, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
     features = [np.array(f, np.int64) for f in rows["features"].to_pylist()]
     unseen = np.arange(len(goal)) % 5 == 0
-    unseen &= len(goal) >= 50
     weights, bias = _descend([f for f, u in zip(features, unseen) if not u], goal[~unseen], cost, epochs)
     tested = unseen if unseen.any() and len(set(goal[unseen])) == 2 else np.ones(len(goal), bool)
     margins = np.array([weights[f].sum() / np.sqrt(max(len(f), 1)) + bias for f, t in zip(features, tested) if t])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def repeated_lines_dropped(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Documents without the lines found in ten or more of them; the table's files are taken in a few batches."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    files = sorted(documents.inputFiles())
+    # Spark lists files as URLs but reads paths.
+    files = sorted(map(unquote, documents.inputFiles()))
     size = -(-len(files) // batches)
     parts = [spark.read.schema(documents.schema).parquet(*files[i : i + size]) for i in range(0, len(files), size)]
     kept = line_dedup.drop_repeated_lines(parts, documents, line_dedup.LineRuns(spark, min_documents=10))

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -104,14 +105,17 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for m in ASSIGN.finditer(raw.decode()):
                     if len(m[2]) >= 6:
                         base[row].append({"start": m.start(), "kind": 0, "stop": m.end()})
+        assigned = [[(span["start"], span["stop"]) for span in spans] for spans in base]
         for row, start, end in zip(owner.tolist(), words.starts[long].tolist(), words.ends[long].tolist()):
             word = data[start:end].tobytes().decode()
             at = int(points[start] - points[bounds[row]])
+            found = [assigned[row]]
             for kind, pattern in LONG:
-                base[row] += [{"start": at + m.start(), "kind": kind, "stop": at + m.end()} for m in pattern.finditer(word)]
+                found.append([(at + m.start(), at + m.end()) for m in pattern.finditer(word)])
+                base[row] += [{"start": start, "kind": kind, "stop": stop} for start, stop in found[-1]]
             for m in TOKEN.finditer(word):
                 span = at + m.start(), at + m.end()
-                if not any(s["start"] < span[1] and span[0] < s["stop"] for s in base[row]):
+                if not any(_meets(spans, *span) for spans in found):
                     tested[row].append({"start": span[0], "stop": span[1], "length_class": len(m[0]).bit_length(), "evidence": evidence(m[0])})
         for spans in base:
             spans.sort(key=lambda s: (s["start"], s["kind"]))
@@ -120,6 +124,26 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def _meets(spans: list[tuple[int, int]], start: int, stop: int) -> bool:
+    """Whether one of the ``spans``, which are in order and apart, overlaps the range."""
+    before = bisect_left(spans, (stop,))
+    return before > 0 and spans[before - 1][1] > start
+
+
+def _at_least(count: int, trials: int, chance: float) -> float:
+    """The probability of ``count`` or more successes; taken as 1 up to the expected number."""
+    if count <= trials * chance:
+        return 1.0
+    ways = math.lgamma(trials + 1) - math.lgamma(count + 1) - math.lgamma(trials - count + 1)
+    term = math.exp(ways + count * math.log(chance) + (trials - count) * math.log(1 - chance))
+    total = term
+    while count < trials and term > total * 1e-12:
+        term *= (trials - count) / (count + 1) * chance / (1 - chance)
+        count += 1
+        total += term
+    return total
+
+
 def evidence(token: str) -> int:
     """How strongly a token speaks against ordinary text: -EVIDENCE_STEPS * log10(p), rounded down."""
     symbols = token.replace("-", "").replace("_", "")
@@ -138,6 +162,6 @@ def evidence(token: str) -> int:
     even = 0.5 * math.erfc((text_mean - chi) / math.sqrt(2 * (2 * (alphabet - 1) + 4 * max(text_mean - alphabet + 1, 0))) / math.sqrt(2))
     kinds = np.digitize(codes, [53] if alphabet == 10 else [58, 91])
     changes = int((kinds[1:] != kinds[:-1]).sum())
-    runs = sum(math.comb(size - 1, k) * change**k * (1 - change) ** (size - 1 - k) for k in range(changes, size)) if size < 400 else float(changes < size * min(2.5 * change, 0.4))
+    runs = _at_least(changes, size - 1, change)
     both = max(even * min(runs, 1.0), 1e-300)
     return int(-EVIDENCE_STEPS * math.log10(both * (1 - math.log(both))))

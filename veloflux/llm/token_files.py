@@ -22,11 +22,9 @@ empty file. Only doc_id, text and the order columns are read.
 from __future__ import annotations
 
 import os
-import re
-import sys
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +32,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from veloflux.llm import words as W
+
 BLOCK_IDS = 1 << 16
-CACHED_PIECES = 300_000
+CACHE_BYTES = 64 << 20
 SCHEMA = "shard int, block int, bits int, documents array<long>, offsets array<int>, packed binary"
-_WORD_START = re.compile(r"(?<=\S)(?= )")
-_WIDE_SPACE = re.compile(r"\s\s")
-_caches: dict[int, list[dict[str, bytes]]] = {}
+VISIBLE = np.array([byte > 32 and byte != 127 for byte in range(256)])
+WIDE_BLANKS = np.array([0xE1, 0xE2, 0xE3], np.uint8)
+_encoders: dict[str, _Encoder] = {}
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -67,28 +67,31 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
-        shard, block, total, held, sizes, documents = TaskContext.get().partitionId(), 0, 0, [], [0], []
-        end = np.uint32(end_id).astype("<u4").tobytes()
-
-        def packed() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
-            row = {"shard": shard, "block": block, "bits": bits, "documents": documents, "offsets": np.cumsum(sizes).tolist(), "packed": pack(ids, bits)}
+        definition = shared.value
+        if definition not in _encoders:
+            _encoders[definition] = _Encoder(definition)
+        encoder = _encoders[definition]
+        shard, block = TaskContext.get().partitionId(), 0
+        ids, sizes, documents = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, object)
+
+        def packed(count: int) -> pa.RecordBatch:
+            """A block of the first ``count`` documents."""
+            offsets = np.concatenate([[0], np.cumsum(sizes[:count])])
+            row = {"shard": shard, "block": block, "bits": bits, "documents": documents[:count].tolist(), "offsets": offsets.tolist(), "packed": pack(ids[: offsets[-1]], bits)}
             return pa.RecordBatch.from_pylist([row], BLOCK_SCHEMA)
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder(part.column("text").to_pylist())):
-                    held.append(ids + end)
-                    sizes.append(len(ids) // 4 + 1)
-                    documents.append(doc_id)
-                    total += sizes[-1]
-                    if total >= BLOCK_IDS:
-                        yield packed()
-                        block, total, held, sizes, documents = block + 1, 0, [], [0], []
-        if documents:
-            yield packed()
+        for part, texts in W.slices(batches):
+            found, counts = encoder.encode(texts)
+            ids = np.concatenate([ids, np.insert(found, np.cumsum(counts), end_id)])
+            sizes = np.concatenate([sizes, counts + 1])
+            documents = np.concatenate([documents, np.array(part.column("doc_id").to_pylist(), object)])
+            while sizes.sum() >= BLOCK_IDS:
+                count = int(np.searchsorted(np.cumsum(sizes), BLOCK_IDS)) + 1
+                yield packed(count)
+                ids, block = ids[sizes[:count].sum() :], block + 1
+                sizes, documents = sizes[count:], documents[count:]
+        if len(documents):
+            yield packed(len(documents))
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (F.col("doc_id") if order is None else order).alias("place"))
     sorted_rows = rows.repartitionByRange("place").sortWithinPartitions("place").select("doc_id", "text")
@@ -132,48 +135,62 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _encoder(definition: str):
-    """A function from texts to their ids as bytes, which remembers the ids of frequent words.
+class _Encoder:
+    """Encodes slices of texts and remembers the ids of recent pieces.
 
-    A token never spans the place between a non-blank character and a space, so texts are cut
-    there and each distinct piece is encoded once. Remembered pieces are kept in two generations of
-    about CACHED_PIECES: those in use move to the new one, and the old one is dropped when that is full.
+    A token never spans the place between a visible character and a space, so texts are cut there, and only pieces
+    not seen lately go to the tokenizer. The ids of the others stand in one array, up to CACHE_BYTES.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
-    generations = _caches.setdefault(hash(definition), [{}, {}])
-
-    def encode(texts: list[str | None]) -> list[bytes]:
-        cut = [_pieces(text) if text else [] for text in texts]
-        if len(generations[0]) > CACHED_PIECES:
-            generations[:] = {}, generations[0]
-        known, old = generations
-        new = []
-        for piece in {piece for pieces in cut for piece in pieces}.difference(known):
-            if piece in old:
-                known[piece] = old[piece]
-            else:
-                new.append(piece)
-        for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = _little_endian(found.ids)
-        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
-
-    return encode
-
-
-def _little_endian(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    found = array("I", ids)
-    if sys.byteorder == "big":
-        found.byteswap()
-    return found.tobytes()
-
-
-def _pieces(text: str) -> list[str]:
-    """Cut before every space that follows a non-blank character; single spaces allow a plain split."""
-    if _WIDE_SPACE.search(text):
-        return _WORD_START.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def encode(self, texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        starts, owner = _pieces(texts)
+        ends = np.append(starts[1:], len(texts.data))
+        distinct, sample, which = np.unique(W.run_hashes(texts.data, starts, ends, fold=False), return_index=True, return_inverse=True)
+        if self.ids.nbytes + 3 * self.keys.nbytes > CACHE_BYTES:
+            self.forget()
+        at = np.searchsorted(self.keys, distinct)
+        new = np.append(self.keys, np.uint64(0))[at] != distinct
+        new |= at == len(self.keys)
+        if new.any():
+            self._learn(distinct[new], [texts.data[a:b].tobytes().decode() for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())])
+            at = np.searchsorted(self.keys, distinct)
+        sizes = self.sizes[at][which]
+        behind = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.starts[at][which] - behind + sizes, sizes) + np.arange(sizes.sum())]
+        return ids, np.bincount(owner, sizes, len(texts.bounds) - 1).astype(np.int64)
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.starts, self.sizes = np.concatenate([self.starts, starts])[order], np.concatenate([self.sizes, sizes])[order]
+
+
+def _pieces(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Where each piece starts, and its text. Texts are cut before every space that follows a visible character."""
+    data, bounds = texts
+    filled = np.flatnonzero(np.diff(bounds))
+    cut = np.zeros(len(data), bool)
+    cut[1:] = (data[1:] == 32) & VISIBLE[data[:-1]]
+    # White space outside ASCII has two or three bytes; texts are not cut behind any character that starts like it.
+    wide = np.flatnonzero(cut & (np.roll(data, 1) >= 128))
+    cut[wide[(data[wide - 2] == 0xC2) | np.isin(data[np.maximum(wide - 3, 0)], WIDE_BLANKS)]] = False
+    cut[bounds[filled]] = True
+    starts = np.flatnonzero(cut)
+    return starts, filled[np.searchsorted(bounds[filled], starts, "right") - 1]
