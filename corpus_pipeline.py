@@ -17,6 +17,8 @@ from veloflux.llm import decontamination, mixing, ngram_join, quality_rules, tok
 from veloflux.llm.storage import TEXT_KEY, stored, text_key
 from veloflux.session import scratch_path
 
+ROW = "row_"
+
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the quality rules; those labelled as good are the trusted text."""
@@ -26,13 +28,12 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each family of near copies (five-word shingles, similarity 0.8 or more): the one with the smallest id."""
-    families = stored(ngram_join.near_duplicates(docs, shingle_words=5, percent=80), "families")
-    rows = families.groupBy("doc_id", "component_id").count()
-    copies = rows.where("doc_id <> component_id").select("doc_id")
-    landed_twice = rows.where("doc_id = component_id and count > 1").select("doc_id")
-    once = docs.join(copies.unionAll(landed_twice), "doc_id", "left_anti")
-    return once.unionByName(docs.join(landed_twice, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    """Keep one document of each family of near copies (five-word shingles, similarity 0.8 or more): the first in the table."""
+    # Rows are numbered, since ids may be missing or shared by different texts.
+    numbered = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    families = ngram_join.near_duplicates(numbered.select(F.col(ROW).alias("doc_id"), "text"), shingle_words=5, percent=80)
+    copies = stored(families.where("doc_id <> component_id").select(F.col("doc_id").alias(ROW)), "copies")
+    return numbered.join(copies, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
