@@ -79,12 +79,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's repetition counts and whether it is kept; documents labelled as good are the trusted text."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return quality_rules.judge(documents, quality_rules.likelihood_ratios(documents, trusted_documents(spark, folder))).drop("text")
-
-
-def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    return _table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left_semi")
+    trusted = quality_rules.trusted_documents(documents, _table(spark, folder, "labels"))
+    return quality_rules.judge(documents, quality_rules.likelihood_ratios(documents, trusted)).drop("text")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
