@@ -22,8 +22,8 @@ ROW = "row_"
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the quality rules; those labelled as good are the trusted text."""
-    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    ratios = quality_rules.likelihood_ratios(docs, docs.join(good, "doc_id", "left_semi"))
+    trusted = quality_rules.trusted_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    ratios = quality_rules.likelihood_ratios(docs, trusted)
     return quality_rules.judge(docs, ratios).where("kept").select(*docs.columns)
 
 
