@@ -38,6 +38,8 @@ BLOCK_IDS = 1 << 16
 CACHE_BYTES = 64 << 20
 SCHEMA = "shard int, block int, bits int, documents array<long>, offsets array<int>, packed binary"
 VISIBLE = np.array([byte > 32 and byte != 127 for byte in range(256)])
+LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
+WORD_END = np.isin(np.arange(256), list(b"\n.,;:!?)\"#$%&*"))
 WIDE_BLANKS = np.array([0xE1, 0xE2, 0xE3], np.uint8)
 _encoders: dict[str, _Encoder] = {}
 
@@ -138,8 +140,8 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Encoder:
     """Encodes slices of texts and remembers the ids of recent pieces.
 
-    A token never spans the place between a visible character and a space, so texts are cut there, and only pieces
-    not seen lately go to the tokenizer. The ids of the others stand in one array, up to CACHE_BYTES.
+    A token of a byte-level vocabulary never spans the place between a visible character and a space, nor that between a
+    word and the punctuation behind it, so texts are cut there, and only pieces not seen lately go to the tokenizer. The ids of the others stand in one array, up to CACHE_BYTES.
     """
 
     def __init__(self, definition: str):
@@ -183,7 +185,7 @@ class _Encoder:
 
 
 def _pieces(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Where each piece starts, and its text. Texts are cut before every space that follows a visible character."""
+    """Where each piece starts, and its text."""
     data, bounds = texts
     filled = np.flatnonzero(np.diff(bounds))
     cut = np.zeros(len(data), bool)
@@ -191,6 +193,9 @@ def _pieces(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
     # White space outside ASCII has two or three bytes; texts are not cut behind any character that starts like it.
     wide = np.flatnonzero(cut & (np.roll(data, 1) >= 128))
     cut[wide[(data[wide - 2] == 0xC2) | np.isin(data[np.maximum(wide - 3, 0)], WIDE_BLANKS)]] = False
+    # Words of ASCII letters end before a full stop, a comma and the like, and begin after a single line break.
+    cut[1:] |= LETTER[data[:-1]] & WORD_END[data[1:]]
+    cut[2:] |= (LETTER | WORD_END & VISIBLE)[data[:-2]] & (data[1:-1] == 10) & LETTER[data[2:]]
     cut[bounds[filled]] = True
     starts = np.flatnonzero(cut)
     return starts, filled[np.searchsorted(bounds[filled], starts, "right") - 1]
