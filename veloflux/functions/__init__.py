@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: JSON, time and number parsing."""
 
-from veloflux.functions.json import encode_json, parse_elements, parse_json, utf8_text
+from veloflux.functions.json import encode_json, parse_json, parse_listing, utf8_text
 from veloflux.functions.numbers import loose_int
 from veloflux.functions.time import (
     day_bounds,
@@ -21,8 +21,8 @@ __all__ = [
     "iso_local_to_ts",
     "iso_to_ts",
     "loose_int",
-    "parse_elements",
     "parse_json",
+    "parse_listing",
     "utc_timestamp",
     "utf8_text",
 ]

@@ -1,18 +1,19 @@
 """JSON parsing and encoding as Spark expressions.
 
-Bodies are read in two steps. The document itself is parsed strictly, with the
-elements of its arrays kept as text; each element is then parsed on its own. So
-a broken document is told from a good one, and an odd element (a number or a
-text among objects) gives a row of NULL fields instead of taking its neighbours
-with it. Inside an object a field of the wrong type becomes NULL on its own
-(``spark.sql.json.enablePartialResults``).
+A document is parsed strictly and in one step, the objects of its arrays included. An
+odd element (a number or a text among objects) makes Spark give up the whole array, so
+only then the elements are parsed one by one, and the odd one gives a row of NULL fields
+instead of taking its neighbours with it. Inside an object a field of the wrong type
+becomes NULL on its own (``spark.sql.json.enablePartialResults``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -20,17 +21,56 @@ STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNu
 def parse_json(text: Column, schema: StructType) -> Column:
     """Parse one JSON object into ``schema``; NULL unless ``text`` is exactly one well-formed object.
 
-    The text is parsed as the only element of an array, because a parser
-    that expects an object stops at its end and accepts whatever follows.
+    The text is parsed as the first of two elements of an array, because a parser
+    that expects an object stops at its end and accepts whatever follows. If
+    anything follows, the second element is not reached or not the second.
     """
-    documents = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT)
-    only = F.transform(F.array(documents), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
-    return F.get(only, F.lit(0))
+    return _once(_bracketed(text), lambda pair: _first_of_two(pair, schema))
+
+
+def _bracketed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(", {}]"))
+
+
+def _first_of_two(pair: Column, schema: StructType) -> Column:
+    return _once(F.from_json(pair, ArrayType(schema), STRICT), lambda found: F.when(F.size(found) == 2, F.get(found, F.lit(0))))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def parse_listing(text: Column, path: str, element: StructType, *others: StructField) -> Column:
+    """Parse a JSON object that lists objects under ``path`` (such as ``data.stations``).
+
+    Gives a struct of ``items``, the array of ``element`` structs (NULL if there is no array), and
+    the ``others``, fields of the object itself; NULL unless ``text`` is one well-formed object.
+    """
+
+    def schema(kind: DataType) -> StructType:
+        outer, _, inner = path.partition(".")
+        field = StructField(outer, StructType([StructField(inner, kind)]) if inner else kind)
+        return StructType([field, *others])
+
+    def items(document: Column) -> Column:
+        for name in path.split("."):
+            document = document[name]
+        return document
+
+    def one_by_one(pair: Column) -> Column:
+        listed = items(_first_of_two(pair, schema(ArrayType(VariantType()))))
+        return F.transform(listed, lambda one: F.from_json(F.to_json(one), element, STRICT))
+
+    def result(pair: Column) -> Column:
+        def columns(document: Column) -> Column:
+            # The second step runs only if the first gave no array.
+            listed = F.coalesce(items(document), one_by_one(pair)).alias("items")
+            return F.when(document.isNotNull(), F.struct(listed, *[document[field.name].alias(field.name) for field in others]))
 
+        return _once(_first_of_two(pair, schema(ArrayType(element))), columns)
 
-def parse_elements(elements: Column, schema: StructType) -> Column:
-    """Parse an array of JSON texts, each on its own, into an array of structs."""
-    return F.transform(elements, lambda element: F.from_json(element, schema, STRICT))
+    return _once(_bracketed(text), result)
 
 
 def utf8_text(raw: Column) -> Column:

@@ -59,6 +59,11 @@ def hour_start(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
+def format_hour(ts: Column) -> Column:
+    """An hour as text, such as ``2025-10-26 09:00:00``; the session's time zone must be UTC."""
+    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+
+
 def _epoch(moment: dt.datetime) -> int:
     return int(moment.replace(tzinfo=dt.timezone.utc).timestamp())
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from veloflux.functions import epoch_to_ts, iso_local_to_ts, iso_to_ts, loose_int, parse_elements, parse_json
+from veloflux.functions import epoch_to_ts, iso_local_to_ts, iso_to_ts, loose_int, parse_json, parse_listing
 from veloflux.functions.json import explode_array, parse_once
 from veloflux.operators.copies import drop_copies, has_positions
 
@@ -83,7 +83,6 @@ DIALECTS = {
 LILLE_DOCK_CAPACITY = replace(DIALECTS["lille"], capacity_adds_bikes=True)
 
 
-_RESULTS = StructType([StructField("results", ArrayType(StringType()), True)])
 
 
 def _element_schema(dialects: dict[str, Dialect]) -> StructType:
@@ -129,7 +128,7 @@ def opendata_records(pages: DataFrame, dialects: dict[str, Dialect] | None = Non
     exact = has_positions(chosen)
     if exact:
         chosen = drop_copies(chosen, PAGE_KEY)
-    results = parse_elements(parse_json(F.col("body"), _RESULTS)["results"], _element_schema(dialects))
+    results = parse_listing(F.col("body"), "results", _element_schema(dialects))["items"]
     generator, present = explode_array(results, ("pos", "r"))
     flat = chosen.select("poll_id", "city", "page_offset", generator).where(present)
 

@@ -13,16 +13,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from veloflux.functions import encode_json, epoch_text, epoch_to_ts, parse_elements, parse_json, utf8_text
+from veloflux.functions import encode_json, epoch_text, epoch_to_ts, parse_listing, utf8_text
 from veloflux.functions.json import explode_array, parse_once
 from veloflux.operators.copies import drop_copies, has_positions
-from veloflux.schemas import SNAPSHOT_BODY, SNAPSHOT_STATION
+from veloflux.schemas import SNAPSHOT_STATION
+
+CITY = StructField("city", StringType())
+PLACE = [StructField("lat", DoubleType()), StructField("lon", DoubleType())]
 
 READING_COLUMNS = ["partition", "offset", "pos", "city", "station_id", "bikes", "capacity", "last_reported"]
 
 
-def _parsed(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def _parsed(messages: DataFrame, carry: tuple[str, ...] = (), element: StructType = SNAPSHOT_STATION) -> DataFrame:
     """partition, offset, key, ``carry`` columns, value flags, and the parsed body ``m``."""
     text = utf8_text(F.col("value"))
     return messages.select(
@@ -32,7 +36,7 @@ def _parsed(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         *carry,
         parse_once(
             F.col("value").isNull().alias("value_is_null"),
-            parse_json(text, SNAPSHOT_BODY).alias("m"),
+            parse_listing(text, "stations", element, CITY).alias("m"),
         ),
     )
 
@@ -50,11 +54,11 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.col("m.city").alias("city"),
-        F.when(F.col("m.stations").isNotNull(), F.size("m.stations")).cast("int").alias("n_stations"),
+        F.when(F.col("m.items").isNotNull(), F.size("m.items")).cast("int").alias("n_stations"),
     ).distinct()
 
 
-def snapshot_readings(messages: DataFrame, dedupe: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+def snapshot_readings(messages: DataFrame, dedupe: bool = True, carry: tuple[str, ...] = (), located: bool = False) -> DataFrame:
     """One reading per station element of each message.
 
     Columns: partition, offset, pos (element index), city (the message's),
@@ -68,13 +72,15 @@ def snapshot_readings(messages: DataFrame, dedupe: bool = True, carry: tuple[str
     parsing when the messages carry their input positions, else the readings
     are made distinct. ``dedupe=False`` keeps copies; use it only where they
     cannot change the result (picking the latest reading). ``carry`` names
-    message columns (such as ``timestamp``) to keep on each reading.
+    message columns (such as ``timestamp``) to keep on each reading;
+    ``located`` adds lat and lon (JSON numbers, else NULL).
     """
     exact = dedupe and has_positions(messages)
     if exact:
         messages = drop_copies(messages, ["partition", "offset"])
-    generator, present = explode_array(parse_elements(F.col("m.stations"), SNAPSHOT_STATION), ("pos", "s"))
-    flat = _parsed(messages, carry).select(
+    generator, present = explode_array(F.col("m.items"), ("pos", "s"))
+    element = StructType(SNAPSHOT_STATION.fields + PLACE) if located else SNAPSHOT_STATION
+    flat = _parsed(messages, carry, element).select(
         "partition", "offset", *carry, F.col("m.city").alias("city"), generator
     ).where(present)
     readings = flat.select(
@@ -86,6 +92,7 @@ def snapshot_readings(messages: DataFrame, dedupe: bool = True, carry: tuple[str
         F.col("s.num_bikes_available").alias("bikes"),
         F.col("s.capacity").alias("capacity"),
         epoch_to_ts(F.col("s.last_reported")).alias("last_reported"),
+        *[F.col(f"s.{field.name}").alias(field.name) for field in (PLACE if located else [])],
         *carry,
     )
     return readings.distinct() if dedupe and not exact else readings
@@ -102,7 +109,7 @@ def snapshot_rejects(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("value_is_null"), F.lit("null_value"))
         .when(F.col("m").isNull(), F.lit("unreadable"))
-        .when(F.coalesce(F.size("m.stations"), F.lit(-1)) <= 0, F.lit("no_stations"))
+        .when(F.coalesce(F.size("m.items"), F.lit(-1)) <= 0, F.lit("no_stations"))
     )
     flagged = parsed.select("partition", "offset", F.col("key").cast("string").alias("city"), reason.alias("reason"))
     return flagged.where(F.col("reason").isNotNull()).distinct()

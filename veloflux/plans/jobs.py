@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from veloflux.functions import loose_int, parse_json
 from veloflux.functions.time import day_bounds, hour_start, utc_timestamp
-from veloflux.operators.feeds import DIALECTS, opendata_records, page_rejects
+from veloflux.operators.feeds import DIALECTS, Dialect, opendata_records, page_rejects
 from veloflux.operators.forecasts import forecast_rejects, latest_weather
 from veloflux.operators.gbfs import GBFS_CITIES, information_latest, merge_gbfs, orphan_status, valid_documents
 from veloflux.operators.joins import join_on_keys
@@ -44,12 +44,12 @@ DAILY_KEYS = ["city", "station_id", "updated_at"]
 READING_KEYS = ["partition", "offset", "pos"]
 
 
-def station_records(pages: DataFrame, honor_offset: bool = False) -> DataFrame:
+def station_records(pages: DataFrame, honor_offset: bool = False, dialects: dict[str, Dialect] = DIALECTS) -> DataFrame:
     """Canonical records of all nine cities: four paged dialects and five GBFS feeds.
 
     Cities are routed by exact name; a bad page removes only its own records.
     """
-    paged = opendata_records(pages, DIALECTS, honor_offset=honor_offset)
+    paged = opendata_records(pages, dialects, honor_offset=honor_offset)
     return paged.unionByName(merge_gbfs(pages, GBFS_CITIES))
 
 

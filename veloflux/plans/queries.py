@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veloflux.functions import utc_timestamp
-from veloflux.operators import feeds, forecasts, gbfs, occupancy, prediction, snapshots, status
+from veloflux.operators import bike_model, feeds, forecasts, gbfs, history, nearby, occupancy, prediction, snapshots, status
 from veloflux.operators.prediction import apply_rain_rule, predict, preview
-from veloflux.plans import jobs
+from veloflux.plans import jobs, rebuild
 from veloflux.session import prepare, scratch_path
+from veloflux.sinks import export
 from veloflux.sinks.store import TableStore
 from veloflux.sources.tables import read_landed
 
@@ -28,6 +29,8 @@ AS_OF = dt.date(2025, 11, 3)
 # Run dates of the daily backfill: every morning after a day of the data.
 BACKFILL_FIRST = dt.date(2025, 10, 27)
 BACKFILL_LAST = dt.date(2025, 11, 3)
+# The last day of the data, which a model forecasts.
+FORECAST_DAY = dt.date(2025, 11, 2)
 # Moment at which the incremental upsert splits the messages into two batches.
 UPSERT_SPLIT = dt.datetime(2025, 10, 30)
 
@@ -147,6 +150,19 @@ def stale_station_summary(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.stale_station_summary(_messages(spark, folder))
 
 
+def nearest_station_with_bikes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every station that is empty now, the nearest one of its city that has a bike."""
+    readings = snapshots.snapshot_readings(_messages(spark, folder), dedupe=False, located=True)
+    return nearby.nearest_with_bikes(nearby.located_status(readings))
+
+
+def export_hourly_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Export the hourly table as CSV files to the folder ``target`` and return what they hold."""
+    target = target or scratch_path(spark, "hourly-csv")
+    export.export_hourly(_hourly(spark, folder), target)
+    return export.read_hourly_export(spark, target)
+
+
 def hourly_table_upsert(spark: SparkSession, folder: str, split=UPSERT_SPLIT) -> DataFrame:
     """Build the hourly table from earlier messages, then upsert a later batch.
 
@@ -220,7 +236,24 @@ def publish_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     target = store.path("messages")
     messages = snapshots.pack_snapshots(jobs.station_records(_pages(spark, folder)))
     jobs.publish_snapshots(messages, target)
-    return spark.read.parquet(target).select("city", "poll_id", "key", "value", "n_stations")
+    return spark.read.schema(messages.schema).parquet(target).select("city", "poll_id", "key", "value", "n_stations")
+
+
+def station_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The register of stations, written from the earlier half of the polls and brought up to date with the later half."""
+    pages, store = _pages(spark, folder), new_store(spark)
+    middle = pages.select(((F.min("poll_id") + F.max("poll_id")) / 2).cast("long")).first()[0]
+    dialects = feeds.DIALECTS | {"lille": feeds.LILLE_DOCK_CAPACITY}
+    for polls in (F.col("poll_id") <= middle, F.col("poll_id") > middle):
+        history.update_register(store, jobs.station_records(pages.where(polls), dialects=dialects))
+    return store.read("station_history")
+
+
+def rebuild_stored_tables(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Rebuild all stored tables from the landed responses, with station data passing through the message stream."""
+    store = new_store(spark)
+    forecast_pages, cities = _forecast_inputs(spark, folder)
+    return rebuild.rebuild_stored_tables(_pages(spark, folder), forecast_pages, cities, store, store.path("topic"), BACKFILL_FIRST, as_of)
 
 
 def _feed_readings(records: DataFrame) -> DataFrame:
@@ -270,6 +303,14 @@ def rain_prediction_week_baseline(spark: SparkSession, folder: str, as_of=AS_OF)
     return predict(baseline, forecasts.latest_weather(pages, cities))
 
 
+def train_bike_forecast(spark: SparkSession, folder: str, day=FORECAST_DAY) -> DataFrame:
+    """Train a model on what was known when ``day`` began, save it, and forecast every hour of the day with the saved model."""
+    store, (pages, cities) = _stored_hourly(spark, folder), _forecast_inputs(spark, folder)
+    path = scratch_path(spark, "bike-model")
+    bike_model.train(store.read("stations"), pages, cities, day, path)
+    return bike_model.forecast(store.read("stations"), pages, cities, day, path)
+
+
 def _predictions_of_all_runs(spark: SparkSession, folder: str) -> DataFrame:
     pages, cities = _forecast_inputs(spark, folder)
     runs = forecasts.valid_runs(pages).withColumn("day", F.date_sub("run_date", 7)).drop("run_date")

@@ -6,7 +6,6 @@ operators use. Unknown JSON fields are skipped by the parser.
 """
 
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     DoubleType,
     IntegerType,
@@ -75,11 +74,6 @@ SNAPSHOT_STATION = _struct(
     ("last_reported", StringType()),
 )
 
-SNAPSHOT_BODY = _struct(
-    ("stations", ArrayType(StringType())),
-    ("city", StringType()),
-)
-
 # --- readings ----------------------------------------------------------------
 
 # One flattened station reading from a snapshot message.

@@ -105,9 +105,10 @@ class TableStore:
         return rows.drop(DAY_COLUMN)
 
     def read_partitioned(self, name: str) -> DataFrame:
+        """Read a stored table with its day column; a table that was never written reads as empty."""
         schema = STORED_TABLES[name]
         if not self.exists(name):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], _with_day(schema))
         stored = self._load(name, None)
         if DAY_COLUMN in stored.columns:
             return self._load(name, _with_day(schema))
