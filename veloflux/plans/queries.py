@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veloflux.functions import utc_timestamp
-from veloflux.operators import bike_model, feeds, forecasts, gbfs, history, nearby, occupancy, prediction, snapshots, status
+from veloflux.operators import (
+    bike_model, day_groups, feeds, forecasts, gbfs, history, nearby, occupancy, outages, prediction, snapshots, status,
+)
 from veloflux.operators.prediction import apply_rain_rule, predict, preview
 from veloflux.plans import jobs, rebuild
 from veloflux.session import prepare, scratch_path
@@ -156,6 +158,21 @@ def nearest_station_with_bikes(spark: SparkSession, folder: str) -> DataFrame:
     return nearby.nearest_with_bikes(nearby.located_status(readings))
 
 
+def backup_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """For every station that runs empty, the one within walking distance that most often had a bike then."""
+    return nearby.backup_stations(snapshots.snapshot_readings(_messages(spark, folder), located=True))
+
+
+def outage_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which a station had no bike or no free dock."""
+    return outages.outage_periods(snapshots.snapshot_readings(_messages(spark, folder), dedupe=False))
+
+
+def station_day_groups(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Groups of stations whose bikes rise and fall at the same hours of the day."""
+    return day_groups.group_stations(_hourly(spark, folder), k)
+
+
 def export_hourly_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export the hourly table as CSV files to the folder ``target`` and return what they hold."""
     target = target or scratch_path(spark, "hourly-csv")
@@ -303,6 +320,11 @@ def rain_prediction_week_baseline(spark: SparkSession, folder: str, as_of=AS_OF)
     return predict(baseline, forecasts.latest_weather(pages, cities))
 
 
+def hourly_rain_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Every station-hour with the newest rain forecast that was known when the hour began."""
+    return forecasts.with_rain_known(_hourly(spark, folder), *_forecast_inputs(spark, folder))
+
+
 def train_bike_forecast(spark: SparkSession, folder: str, day=FORECAST_DAY) -> DataFrame:
     """Train a model on what was known when ``day`` began, save it, and forecast every hour of the day with the saved model."""
     store, (pages, cities) = _stored_hourly(spark, folder), _forecast_inputs(spark, folder)
@@ -333,3 +355,13 @@ def rain_prediction_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How close every run's predictions came to the bikes observed, with and without the rain rule."""
     return prediction.prediction_accuracy(_predictions_of_all_runs(spark, folder), _hourly(spark, folder))
+
+
+def calibrate_rain_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the rain rule to each city's observed bikes and save the fitted rules as the table ``rain_rules``."""
+    store = new_store(spark)
+    pairs = prediction.observed_pairs(_predictions_of_all_runs(spark, folder), _hourly(spark, folder))
+    store.replace(pairs.select("city", "baseline", "proba_rain", "bikes"), "rain_pairs")
+    rules = prediction.fit_rain_rules(store.read("rain_pairs"))
+    store.replace(rules, "rain_rules")
+    return store.read("rain_rules", rules.schema)

@@ -9,12 +9,16 @@ against the topic.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from veloflux.plans.queries import new_store
+from veloflux.schemas import FORECAST_PAGES
 from veloflux.session import prepare, scratch_path
 from veloflux.sources.stream import read_snapshot_stream
-from veloflux.streaming import streams
+from veloflux.sources.tables import read_landed
+from veloflux.streaming import alerts, percentiles, rain_join, streams
 
 
 def snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +79,34 @@ def stream_readings_tap(spark: SparkSession, folder: str) -> DataFrame:
     )
     streams.await_all([query])
     return spark.read.parquet(log)
+
+
+def silent_station_alerts(spark: SparkSession, folder: str, bound: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    """One row per silence of a station, open ones included."""
+    store = new_store(spark)
+    query = alerts.start_silence_alerts(
+        snapshot_stream(spark, folder), store, scratch_path(spark, "checkpoint"), bound, available_now=True
+    )
+    streams.await_all([query])
+    return store.read(alerts.SILENCES)
+
+
+def availability_percentiles(
+    spark: SparkSession, folder: str, start: dt.datetime = dt.datetime(2025, 10, 27), end: dt.datetime = dt.datetime(2025, 11, 3)
+) -> DataFrame:
+    """Bikes at bad, usual and good times per station, from hourly summaries kept by a stream."""
+    store = new_store(spark)
+    query = percentiles.start_summaries(snapshot_stream(spark, folder), store, scratch_path(spark, "checkpoint"), available_now=True)
+    streams.await_all([query])
+    return percentiles.availability_percentiles(store, start, end)
+
+
+def stream_readings_with_rain(spark: SparkSession, folder: str, lateness: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """Readings with every rain forecast made for their hour, joined as both arrive."""
+    log = new_store(spark).path("readings_with_rain")
+    messages = snapshot_stream(spark, folder)
+    pages = spark.readStream.schema(FORECAST_PAGES).option("pathGlobFilter", "forecast_pages.parquet").parquet(folder)
+    cities = read_landed(spark, folder, "city_codes", positions=False)
+    query = rain_join.start_rain_join(messages, pages, cities, scratch_path(spark, "checkpoint"), log, lateness, available_now=True)
+    streams.await_all([query])
+    return rain_join.read_joined(spark, log)

@@ -128,6 +128,28 @@ PREDICTION = _struct(
     ("prediction", DoubleType()),
 )
 
+# A quantile sketch of each station's bikes in an hour.
+SUMMARIES = _struct(
+    ("city", StringType()),
+    ("station_id", StringType()),
+    ("updated_at", TimestampType()),
+    ("summary", BinaryType()),
+)
+
+SILENCES = _struct(
+    ("city", StringType()),
+    ("station_id", StringType()),
+    ("silent_from", TimestampType()),
+    ("resumed_at", TimestampType()),
+)
+
+RAIN_PAIRS = _struct(
+    ("city", StringType()),
+    ("baseline", DoubleType()),
+    ("proba_rain", IntegerType()),
+    ("bikes", DoubleType()),
+)
+
 STORED_TABLES = {
     "stations": HOURLY,
     "realtime": REALTIME,
@@ -135,4 +157,7 @@ STORED_TABLES = {
     "weather": WEATHER,
     "prediction": PREDICTION,
     "readings": READING,
+    "availability_summaries": SUMMARIES,
+    "silent_stations": SILENCES,
+    "rain_pairs": RAIN_PAIRS,
 }
