@@ -32,16 +32,12 @@ def day_profiles(hourly: DataFrame) -> DataFrame:
     return stations.select(*STATION, F.transform(share, lambda s: F.round(s * UNIT).cast("long")).alias("profile"))
 
 
-def _distance(centre: list[float]) -> Column:
-    """Euclidean distance of ``profile`` to a centre, both in units; the result is in shares of the best hour."""
-    gaps = [(F.col("profile")[h] - F.lit(float(value))) / UNIT for h, value in enumerate(centre)]
-    return F.sqrt(sum((gap * gap for gap in gaps[1:]), gaps[0] * gaps[0]))
-
-
 def _nearest(centres: list[tuple]) -> Column:
-    """(distance, number) of the nearest centre."""
-    options = [F.struct(_distance(c).alias("distance"), F.lit(i).alias("number")) for i, c in enumerate(centres)]
-    return F.least(*options) if len(options) > 1 else options[0]
+    """(distance, number) of the centre nearest to ``profile``; distances are in shares of the best hour."""
+    rows = ", ".join(f"array({', '.join(f'{float(value)!r}D' for value in centre)})" for centre in centres)
+    return F.expr(f"""array_min(transform(array({rows}), (centre, number) -> named_struct(
+        'distance', sqrt(aggregate(zip_with(profile, centre, (p, c) -> pow((p - c) / {UNIT}, 2)), 0D, (total, square) -> total + square)),
+        'number', number)))""")
 
 
 def first_centres(shapes: DataFrame, k: int) -> list[tuple]:
