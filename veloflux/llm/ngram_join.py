@@ -111,11 +111,13 @@ def _open_pairs(nodes: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """
     spread = nodes.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     lists = index.join(spread, "group")
-    mixed = lists.groupBy("shingle").agg(
-        F.min("low").alias("main"), F.max("high").alias("top"), F.min("n_shingles").alias("smallest")
-    ).where("main < top")
+    # The component with most groups in a list is its main one, so a large family never counts as outside.
+    parts = lists.groupBy("shingle", "low").agg(F.count("*").alias("n"), F.max("high").alias("top"), F.min("n_shingles").alias("smallest"))
+    mixed = parts.groupBy("shingle").agg(
+        F.max_by("low", F.struct("n", "low")).alias("main"), F.min("low").alias("least"), F.max("top").alias("top"), F.min("smallest").alias("smallest")
+    ).where("least < top")
     partner = F.greatest(F.col("smallest") * 100, F.col("n_shingles") * percent)
-    lists = lists.join(mixed.drop("top"), "shingle").where(
+    lists = lists.join(mixed.drop("least", "top"), "shingle").where(
         F.col("rest") * (100 + percent) * 100 >= (F.col("n_shingles") * 100 + partner) * percent
     )
     outside = lists.where("low <> main or high <> main").alias("x")
