@@ -10,7 +10,7 @@ are indexed. The steps:
    prefixes. The order affects speed only, never results.
 2. Equal sets collapse to one node, and nodes with the same size and prefix to
    one group; the groups' prefixes form the index.
-3. In each list of the index, groups link to the smallest group of similar size,
+3. In each list of the index, groups link to the most central group of similar size,
    expanded to members and verified. This joins large families of near copies with one
    comparison per member.
 4. Groups that still are in different components, but share a list, are
@@ -73,7 +73,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, percent: int =
 
     band = F.floor(F.log(F.col("n_shingles")) / -F.log(F.lit(percent / 100))).alias("band")
     banded = index.select("shingle", "group", band)
-    hubs = banded.groupBy("shingle", "band").agg(F.min("group").alias("hub"))
+    # A copy's own changes take places in its prefix, so the group that shares most of its prefix lies nearest to all others.
+    shared = index.groupBy("group").agg(F.count("*").alias("shared"))
+    central = F.max_by("group", F.struct("shared", -F.col("group")))
+    hubs = banded.join(shared, "group").groupBy("shingle", "band").agg(central.alias("hub"))
     to_hubs = banded.join(hubs, ["shingle", "band"]).select("group", "hub").distinct()
     stars = to_hubs.join(nodes.select("group", "id"), "group").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     stars = stars.unionAll(nodes.select(F.col("id").alias("a"), F.col("group").alias("b"))).where("a <> b").distinct()
