@@ -65,6 +65,19 @@ def test_repeated_lines_go_everywhere_in_every_batch(spark):
     assert max(map(len, runs.levels)) < 2
 
 
+def families(texts, words, percent):
+    """Set size and family of each text, by comparing all pairs."""
+    split = [(t or "").lower().split() for t in texts]
+    sets = [{tuple(w[i : i + words]) for i in range(max(1, len(w) - words + 1))} if w else set() for w in split]
+    family = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and family[i] != family[j] and 100 * len(a & b) >= percent * len(a | b):
+                low, high = sorted((family[i], family[j]))
+                family = [low if f == high else f for f in family]
+    return [(len(s), f) for s, f in zip(sets, family)]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng, texts = random.Random(3), []
     for family in range(6):
@@ -75,15 +88,23 @@ def test_near_duplicates_equal_all_pairs(spark):
                 copy[rng.randrange(50)] = "changed"
             texts.append(" ".join(copy))
     texts += ["one two", "One two", "one", "", None]
-    sets = [{tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set() for w in ((t or "").lower().split() for t in texts)]
-    parent = list(range(len(texts)))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
-                    parent[i] = parent[j] = min(parent[i], parent[j])
     found = ngram_join.near_duplicates(table(spark, texts, 0)).orderBy("doc_id").collect()
-    assert [(r.n_shingles, r.component_id) for r in found] == [(len(s), p) for s, p in zip(sets, parent)]
+    assert [(r.n_shingles, r.component_id) for r in found] == families(texts, 4, 85)
+
+
+@pytest.mark.parametrize("vocabulary", [5, 9])
+def test_near_duplicates_equal_all_pairs_where_most_texts_share_shingles(spark, vocabulary):
+    """With few words, unlinked texts share prefixes, and families join through chains of texts."""
+    rng = random.Random(vocabulary)
+    texts = [" ".join(rng.choices(WORDS[:vocabulary], k=rng.randrange(2, 40))) for _ in range(250)]
+    for text in texts[:100]:
+        changed = text.split()
+        changed[rng.randrange(len(changed))] = rng.choice(WORDS[:vocabulary])
+        texts.append(" ".join(changed))
+    found = ngram_join.near_duplicates(table(spark, texts, 0), shingle_words=2, percent=80).orderBy("doc_id").collect()
+    expected = families(texts, 2, 80)
+    assert 20 < len({family for _, family in expected}) < len(texts)
+    assert [(r.n_shingles, r.component_id) for r in found] == expected
 
 
 def test_contexts_reveal_numbers_that_no_pattern_knows(spark):
