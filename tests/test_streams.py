@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_folder
 from tests.helpers import BASE_TIME, epoch, message, messages_df, station
 from veloflux.functions import utc_timestamp
+from veloflux.plans.stream_queries import stream_readings_tap
 from veloflux.session import scratch_path
 from veloflux.sinks.store import TableStore
 from veloflux.sources.stream import read_snapshot_stream
@@ -201,3 +202,12 @@ def test_bounded_deduplication_catches_close_copies(spark):
     await_all([start_tap(stream_of(spark, landing), scratch_path(spark, "ck"), fmt="parquet", path=log,
                          available_now=True, dedupe_within="1 day")])
     assert sorted(r.offset for r in spark.read.parquet(log).collect()) == [7, 8]
+
+
+@pytest.mark.parametrize("count", [0, 6])
+def test_stream_reads_a_table_that_is_a_folder_of_files(spark, count):
+    folder = scratch_path(spark, "landed")
+    rows = [message(0, i, "lyon", [station("s1", i, 10, epoch(BASE_TIME))]) for i in range(count)]
+    messages_df(spark, rows).repartition(3).write.parquet(os.path.join(folder, "snapshots.parquet"))
+    log = stream_readings_tap(spark, folder)
+    assert sorted((r.offset, r.bikes) for r in log.collect()) == [(i, i) for i in range(count)]

@@ -14,16 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from veloflux.plans.queries import new_store
-from veloflux.schemas import FORECAST_PAGES
-from veloflux.session import prepare, scratch_path
-from veloflux.sources.stream import read_snapshot_stream
+from veloflux.schemas import READING
+from veloflux.session import scratch_path
+from veloflux.sources.stream import stream_landed
 from veloflux.sources.tables import read_landed
 from veloflux.streaming import alerts, percentiles, rain_join, streams
 
 
 def snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot export in ``folder`` as a message stream."""
-    return read_snapshot_stream(prepare(spark), folder, pathGlobFilter="snapshots.parquet")
+    return stream_landed(spark, folder, "snapshots")
 
 
 def run_station_streams(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_readings_tap(spark: SparkSession, folder: str) -> DataFrame:
         available_now=True,
     )
     streams.await_all([query])
-    return spark.read.parquet(log)
+    return spark.read.schema(READING).parquet(log)
 
 
 def silent_station_alerts(spark: SparkSession, folder: str, bound: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
@@ -105,7 +105,7 @@ def stream_readings_with_rain(spark: SparkSession, folder: str, lateness: dt.tim
     """Readings with every rain forecast made for their hour, joined as both arrive."""
     log = new_store(spark).path("readings_with_rain")
     messages = snapshot_stream(spark, folder)
-    pages = spark.readStream.schema(FORECAST_PAGES).option("pathGlobFilter", "forecast_pages.parquet").parquet(folder)
+    pages = stream_landed(spark, folder, "forecast_pages")
     cities = read_landed(spark, folder, "city_codes", positions=False)
     query = rain_join.start_rain_join(messages, pages, cities, scratch_path(spark, "checkpoint"), log, lateness, available_now=True)
     streams.await_all([query])

@@ -13,8 +13,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veloflux.schemas import SNAPSHOT_ENVELOPE
+from veloflux.schemas import LANDED_TABLES, SNAPSHOT_ENVELOPE
 from veloflux.session import prepare
+from veloflux.sources.tables import table_path
+
+
+def stream_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Landed table ``name`` inside ``folder`` as a stream, be it one Parquet file or a folder of them."""
+    # A file stream refuses the plain path of a single file but takes a pattern that matches it.
+    pattern = table_path(folder, f"{{{name}}}")
+    return prepare(spark).readStream.schema(LANDED_TABLES[name]).parquet(pattern)
 
 
 def read_snapshot_stream(
