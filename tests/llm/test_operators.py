@@ -243,6 +243,15 @@ def test_verdicts_hold_at_every_corpus_size(spark):
         assert kept == {*range(1, size + 1), 1005}
 
 
+def test_all_good_documents_are_trusted(spark):
+    docs = spark.range(30_000).selectExpr("id doc_id", "'made up' text")
+    labels = docs.selectExpr("int(doc_id) doc_id", "int(doc_id % 10 > 0) quality")
+    trusted = quality_rules.trusted_documents(docs, labels)
+    assert trusted.count() == 27_000
+    # Seven bytes hold four n-grams.
+    assert quality_rules.likelihood_ratios(docs, trusted).trusted.sum() == 4 * 27_000
+
+
 def leaks(df):
     benchmark = df.sparkSession.createDataFrame([(None, prose(1)), (None, prose(2))], "item_id long, text string")
     return decontamination.contaminated(df, benchmark)

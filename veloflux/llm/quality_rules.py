@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veloflux.llm import words as W
-from veloflux.llm.storage import extended
+from veloflux.llm.bit_table import maybe_wanted
+from veloflux.llm.storage import extended, stored
 
 GRAM_BYTES = 4
 BUCKET_BITS = 18
@@ -45,12 +46,15 @@ class Ratios(NamedTuple):
     threshold: float
 
 
-def trusted_documents(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
-    """The documents that ``labels`` (doc_id, quality) marks as good; beyond ``max_rows`` labels, those first by a hash of the id."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id")
-    # Bounded by max_rows, so it can go to every task and no text is shuffled.
-    sample = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    return documents.join(sample, "doc_id", "left_semi")
+def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``labels`` (doc_id, quality) marks as good."""
+    # Ids are hashed, so both sides need the same type.
+    doc_id = F.col("doc_id").try_cast(documents.schema["doc_id"].dataType).alias("doc_id")
+    good = labels.where("quality = 1").select(doc_id).distinct()
+    likely = maybe_wanted(documents, F.xxhash64("doc_id"), good.select(F.xxhash64("doc_id").alias("hash")))
+    # The labels grow with the corpus, so they are never sent whole to every task. An inner join,
+    # since Spark moves a semi join below the one before it and then shuffles every text.
+    return likely.join(good.hint("merge"), "doc_id").select(*documents.columns)
 
 
 def likelihood_ratios(documents: DataFrame, trusted: DataFrame, smoothing: float = 0.05, reject_share: float = 0.01, slack: float = 0.05) -> Ratios:
@@ -58,6 +62,8 @@ def likelihood_ratios(documents: DataFrame, trusted: DataFrame, smoothing: float
 
     ``smoothing`` times the trusted text, spread like the corpus, is added to it.
     """
+    # Read twice, and finding it may take a shuffle.
+    trusted = stored(trusted.select("text"), "trusted-text")
     ratios = Ratios(_gram_counts(documents), _gram_counts(trusted), smoothing, 0.0)
     shared = trusted.sparkSession.sparkContext.broadcast(ratios)
 
@@ -67,7 +73,7 @@ def likelihood_ratios(documents: DataFrame, trusted: DataFrame, smoothing: float
             own = [grams[start : max(stop - GRAM_BYTES + 1, start)] for start, stop in zip(texts.bounds, texts.bounds[1:])]
             yield pa.RecordBatch.from_pydict({"ratio": pa.array([_ratio_of_others(found, shared.value) for found in own if len(found)], pa.float64())})
 
-    others = trusted.select("text").mapInArrow(score, "ratio double")
+    others = trusted.mapInArrow(score, "ratio double")
     least = others.select(F.percentile_approx("ratio", F.lit(reject_share), F.lit(10_000))).first()[0]
     return ratios._replace(threshold=-np.inf if least is None else least - slack)
 
