@@ -252,6 +252,15 @@ def test_all_good_documents_are_trusted(spark):
     assert quality_rules.likelihood_ratios(docs, trusted).trusted.sum() == 4 * 27_000
 
 
+def test_pipeline_trusts_all_good_documents(spark, tmp_path, monkeypatch):
+    docs = spark.range(30_000).selectExpr("id doc_id", "'made up' text")
+    docs.selectExpr("doc_id", "1 quality").write.parquet(str(tmp_path / "labels.parquet"))
+    used, judge = [], quality_rules.judge
+    monkeypatch.setattr(quality_rules, "judge", lambda df, ratios: used.append(ratios) or judge(df, ratios))
+    corpus_pipeline.drop_poor_quality(spark, docs, str(tmp_path))
+    assert used[0].trusted.sum() == used[0].corpus.sum() == 4 * 30_000
+
+
 def leaks(df):
     benchmark = df.sparkSession.createDataFrame([(None, prose(1)), (None, prose(2))], "item_id long, text string")
     return decontamination.contaminated(df, benchmark)
