@@ -6,8 +6,10 @@ All texts, addresses, numbers and keys here are made up for the tests.
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -27,6 +29,7 @@ from veloflux.llm import (
     secret_scan,
     token_files,
 )
+from veloflux.llm import words as W
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, n_lines string, kept string"
 WORDS = "amber brook cedar delta ember flint grove heron iris jade kelp lotus maple north olive pearl quartz river".split()
@@ -197,6 +200,29 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.parametrize("lower", [False, True])
+def test_new_words_reach_the_tokenizer_in_few_texts(lower):
+    from tokenizers import Tokenizer, normalizers
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    if lower:
+        whole.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+    encoder, sent = token_files._Encoder(whole.to_str()), []
+    tokenizer = encoder.tokenizer
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=lambda texts, **options: sent.append(len(texts)) or tokenizer.encode_batch_fast(texts, **options))
+    rng = random.Random(3)
+    parts = [" ", "\n", "\t", "a", "Word", "e\u0301", "\u00a0", "\u3000", "\u0085", ".", ",", "'s", "12", "中", "<|endoftext|>", "\x1c", "\r", " the"]
+    mixed = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(2_000)]
+    for texts in ([prose(1, 5_000)], mixed, ["", ""], mixed[::-1]):
+        _, found = next(W.slices(iter([pa.RecordBatch.from_pydict({"text": texts})])))
+        ids, counts = encoder.encode(found)
+        wanted = [encoding.ids for encoding in whole.encode_batch(texts, add_special_tokens=False)]
+        assert counts.tolist() == list(map(len, wanted))
+        assert ids.tolist() == sum(wanted, [])
+    # The first word has no space before it.
+    assert sent[0] <= 2
+
+
 def test_random_tokens_are_told_from_long_words():
     rng = random.Random(5)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"

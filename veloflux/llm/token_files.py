@@ -36,6 +36,7 @@ from veloflux.llm import words as W
 
 BLOCK_IDS = 1 << 16
 CACHE_BYTES = 64 << 20
+SLOT_BITS = 22
 SCHEMA = "shard int, block int, bits int, documents array<long>, offsets array<int>, packed binary"
 VISIBLE = np.array([byte > 32 and byte != 127 for byte in range(256)])
 LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
@@ -45,12 +46,20 @@ _encoders: dict[str, _Encoder] = {}
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
-    spread = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
+    spread = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return spread[:, : bits // 8].tobytes()
+    spread = np.unpackbits(spread, axis=1, bitorder="little")
     return np.packbits(spread[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """Ids start to stop (exclusive) of a packed block, as little-endian unsigned 32-bit integers."""
+    if bits % 8 == 0:
+        size = bits // 8
+        wide = np.zeros((stop - start, 4), np.uint8)
+        wide[:, :size] = np.frombuffer(packed, np.uint8)[start * size : stop * size].reshape(-1, size)
+        return wide.view("<u4").ravel()
     first = start * bits // 8
     spread = np.unpackbits(np.frombuffer(packed, np.uint8)[first : -(-stop * bits // 8)], bitorder="little")
     spread = spread[start * bits - first * 8 :][: (stop - start) * bits].reshape(-1, bits)
@@ -141,7 +150,8 @@ class _Encoder:
     """Encodes slices of texts and remembers the ids of recent pieces.
 
     A token of a byte-level vocabulary never spans the place between a visible character and a space, nor that between a
-    word and the punctuation behind it, so texts are cut there, and only pieces not seen lately go to the tokenizer. The ids of the others stand in one array, up to CACHE_BYTES.
+    word and the punctuation behind it, so texts are cut there, and only pieces not seen lately go to the tokenizer. The ids of
+    piece i are ids[bounds[i]:bounds[i + 1]]; ``slots`` finds a piece by its hash. All of it takes about CACHE_BYTES.
     """
 
     def __init__(self, definition: str):
@@ -149,53 +159,82 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        # A token is spelt with one character for each of its bytes.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.forget()
 
     def forget(self) -> None:
-        self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        # Piece 0 is the empty one, for slots not in use.
+        self.keys, self.bounds, self.ids = np.zeros(1, np.uint64), np.zeros(2, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        starts, owner = _pieces(texts)
+        starts = _pieces(texts)
         ends = np.append(starts[1:], len(texts.data))
-        distinct, sample, which = np.unique(W.run_hashes(texts.data, starts, ends, fold=False), return_index=True, return_inverse=True)
-        if self.ids.nbytes + 3 * self.keys.nbytes > CACHE_BYTES:
+        keys = W.run_hashes(texts.data, starts, ends, fold=False)
+        if self.slots.nbytes + self.ids.nbytes + self.keys.nbytes + self.bounds.nbytes > CACHE_BYTES:
             self.forget()
-        at = np.searchsorted(self.keys, distinct)
-        new = np.append(self.keys, np.uint64(0))[at] != distinct
-        new |= at == len(self.keys)
-        if new.any():
-            self._learn(distinct[new], [texts.data[a:b].tobytes().decode() for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())])
-            at = np.searchsorted(self.keys, distinct)
-        sizes = self.sizes[at][which]
-        behind = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.starts[at][which] - behind + sizes, sizes) + np.arange(sizes.sum())]
-        return ids, np.bincount(owner, sizes, len(texts.bounds) - 1).astype(np.int64)
-
-    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.starts, self.sizes = np.concatenate([self.starts, starts])[order], np.concatenate([self.sizes, sizes])[order]
-
-
-def _pieces(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Where each piece starts, and its text."""
+        slots = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        pieces = self.slots[slots]
+        new = np.flatnonzero(self.keys[pieces] != keys)
+        if len(new):
+            distinct, sample, which = np.unique(keys[new], return_index=True, return_inverse=True)
+            pieces[new] = len(self.keys) + which
+            self._learn(distinct, texts.data, starts[new[sample]], ends[new[sample]])
+            # Of pieces with one slot the last stays; the others are learnt again when they come back.
+            self.slots[slots[new]] = pieces[new]
+        first = self.bounds[pieces]
+        behind = np.concatenate([[0], np.cumsum(self.bounds[pieces + 1] - first)])
+        ids = self.ids[np.repeat(first - behind[:-1], np.diff(behind)) + np.arange(behind[-1])]
+        return ids, np.diff(behind[np.searchsorted(starts, texts.bounds)])
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode pieces of ``data``, joined to as few texts as keep them apart."""
+        behind = np.cumsum(ends - starts)
+        joined = data[np.repeat(ends - behind, ends - starts) + np.arange(behind[-1])].tobytes()
+        apart = (data[starts[1:]] != 32) | ~_visible(data, ends[:-1] - 1)
+        ids, _ = self._tokenize(joined, behind[:-1][apart])
+        reached = np.cumsum(self.token_bytes[ids])
+        counts = np.searchsorted(reached, behind, "right")
+        if not len(reached) or reached[-1] != len(joined):
+            # The tokenizer changes texts first, so the bytes of the ids do not tell where a piece ends.
+            ids, sizes = self._tokenize(joined, behind[:-1])
+            counts = np.cumsum(sizes)
+        self.keys = np.concatenate([self.keys, keys])
+        self.bounds = np.concatenate([self.bounds, len(self.ids) + counts])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _tokenize(self, joined: bytes, cuts: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The ids of the texts between ``cuts`` in a row, and how many each has."""
+        edges = [0, *cuts.tolist(), len(joined)]
+        found = self.tokenizer.encode_batch_fast([joined[a:b].decode() for a, b in zip(edges, edges[1:])], add_special_tokens=False)
+        ids = [encoding.ids for encoding in found]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids))
+
+
+def _visible(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether the characters that end at the places ``last`` are visible for certain."""
+    found = VISIBLE[data[last]]
+    # White space outside ASCII has two or three bytes; no character that starts like it counts.
+    wide = np.flatnonzero(data[last] >= 128)
+    place = last[wide]
+    found[wide] = (data[place - 1] != 0xC2) & ~np.isin(data[np.maximum(place - 2, 0)], WIDE_BLANKS)
+    return found
+
+
+def _pieces(texts: W.Texts) -> np.ndarray:
+    """Where each piece starts."""
     data, bounds = texts
-    filled = np.flatnonzero(np.diff(bounds))
-    cut = np.zeros(len(data), bool)
-    cut[1:] = (data[1:] == 32) & VISIBLE[data[:-1]]
-    # White space outside ASCII has two or three bytes; texts are not cut behind any character that starts like it.
-    wide = np.flatnonzero(cut & (np.roll(data, 1) >= 128))
-    cut[wide[(data[wide - 2] == 0xC2) | np.isin(data[np.maximum(wide - 3, 0)], WIDE_BLANKS)]] = False
+    cut = np.zeros(len(data) + 1, bool)
+    before_space = np.flatnonzero(data[1:] == 32)
+    cut[before_space + 1] = _visible(data, before_space)
     # Words of ASCII letters end before a full stop, a comma and the like, and begin after a single line break.
-    cut[1:] |= LETTER[data[:-1]] & WORD_END[data[1:]]
-    cut[2:] |= (LETTER | WORD_END & VISIBLE)[data[:-2]] & (data[1:-1] == 10) & LETTER[data[2:]]
-    cut[bounds[filled]] = True
-    starts = np.flatnonzero(cut)
-    return starts, filled[np.searchsorted(bounds[filled], starts, "right") - 1]
+    ends = np.flatnonzero(WORD_END[data[1:]])
+    cut[ends + 1] |= LETTER[data[ends]]
+    breaks = np.flatnonzero(data[1:-1] == 10)
+    cut[breaks + 2] |= (LETTER | WORD_END & VISIBLE)[data[breaks]] & LETTER[data[breaks + 2]]
+    cut[bounds] = True
+    return np.flatnonzero(cut[:-1])
