@@ -27,6 +27,7 @@ from veloflux.llm import (
     quality_rules,
     queries,
     secret_scan,
+    storage,
     token_files,
 )
 from veloflux.llm import words as W
@@ -287,6 +288,16 @@ def test_pipeline_trusts_all_good_documents(spark, tmp_path, monkeypatch):
     assert used[0].trusted.sum() == used[0].corpus.sum() == 4 * 30_000
 
 
+def test_texts_are_not_left_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    made = []
+    monkeypatch.setattr(storage, "scratch_path", lambda spark, name: made.append(tmp_path / f"{len(made)}-{name}") or str(made[-1]))
+    docs = table(spark, [prose(1), prose(1) + " end", prose(2)])
+    quality_rules.likelihood_ratios(docs, docs)
+    assert len({row.component_id for row in ngram_join.near_duplicates(docs).collect()}) == 2
+    texts = [path for path in made if path.name.endswith("-trusted-text") or path.name.endswith("-shingle-texts")]
+    assert len(texts) == 3 and not any(path.exists() for path in texts)
+
+
 def leaks(df):
     benchmark = df.sparkSession.createDataFrame([(None, prose(1)), (None, prose(2))], "item_id long, text string")
     return decontamination.contaminated(df, benchmark)

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from veloflux.llm import words as W
 from veloflux.llm.bit_table import narrow_join
 from veloflux.llm.components import components
-from veloflux.llm.storage import stored
+from veloflux.llm.storage import briefly_stored, stored
 
 ORDER_BUCKETS = 1 << 18
 SET = ["n_shingles", "set_1", "set_2"]
@@ -147,13 +147,15 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, shingle_
     pairs = pairs.join(nodes.alias("x"), F.col("a") == F.col("x.id")).join(
         nodes.alias("y"), (F.col("b") == F.col("y.id")) & _may_link("x", "y", percent)
     )
-    pairs = stored(pairs.select("a", "b"), "shingle-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "shingle-wanted")
-    texts = stored(narrow_join(documents, wanted, ["doc_id"]).groupBy("doc_id").agg(F.min("text").alias("text")), "shingle-texts")
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b"
-    )
-    return stored(both.select("a", "b", "one", "two").mapInArrow(_linked(shingle_words, percent), "a long, b long"), "shingle-links")
+    with briefly_stored(pairs.select("a", "b"), "shingle-pairs") as pairs:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        with briefly_stored(wanted, "shingle-wanted") as wanted:
+            texts = narrow_join(documents, wanted, ["doc_id"]).groupBy("doc_id").agg(F.min("text").alias("text"))
+            with briefly_stored(texts, "shingle-texts") as texts:
+                both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a").join(
+                    texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b"
+                )
+                return stored(both.select("a", "b", "one", "two").mapInArrow(_linked(shingle_words, percent), "a long, b long"), "shingle-links")
 
 
 def _bucket_counts(documents: DataFrame, shingle_words: int) -> np.ndarray:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from veloflux.llm import words as W
 from veloflux.llm.bit_table import maybe_wanted
-from veloflux.llm.storage import extended, stored
+from veloflux.llm.storage import briefly_stored, extended
 
 GRAM_BYTES = 4
 BUCKET_BITS = 18
@@ -63,18 +63,9 @@ def likelihood_ratios(documents: DataFrame, trusted: DataFrame, smoothing: float
     ``smoothing`` times the trusted text, spread like the corpus, is added to it.
     """
     # Read twice, and finding it may take a shuffle.
-    trusted = stored(trusted.select("text"), "trusted-text")
-    ratios = Ratios(_gram_counts(documents), _gram_counts(trusted), smoothing, 0.0)
-    shared = trusted.sparkSession.sparkContext.broadcast(ratios)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in W.slices(batches):
-            grams = _grams(texts.data)
-            own = [grams[start : max(stop - GRAM_BYTES + 1, start)] for start, stop in zip(texts.bounds, texts.bounds[1:])]
-            yield pa.RecordBatch.from_pydict({"ratio": pa.array([_ratio_of_others(found, shared.value) for found in own if len(found)], pa.float64())})
-
-    others = trusted.mapInArrow(score, "ratio double")
-    least = others.select(F.percentile_approx("ratio", F.lit(reject_share), F.lit(10_000))).first()[0]
+    with briefly_stored(trusted.select("text"), "trusted-text") as texts:
+        ratios = Ratios(_gram_counts(documents), _gram_counts(texts), smoothing, 0.0)
+        least = _ratios_of_others(texts, ratios).select(F.percentile_approx("ratio", F.lit(reject_share), F.lit(10_000))).first()[0]
     return ratios._replace(threshold=-np.inf if least is None else least - slack)
 
 
@@ -142,6 +133,19 @@ def _log_ratios(corpus: np.ndarray, trusted: np.ndarray, ratios: Ratios, left_ou
     return np.log((share + ratios.smoothing) / (1 + ratios.smoothing))
 
 
+def _ratios_of_others(trusted: DataFrame, ratios: Ratios) -> DataFrame:
+    """The mean log ratio of every trusted document that has n-grams, by the counts of all others."""
+    shared = trusted.sparkSession.sparkContext.broadcast(ratios)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in W.slices(batches):
+            grams = _grams(texts.data)
+            own = [grams[start : max(stop - GRAM_BYTES + 1, start)] for start, stop in zip(texts.bounds, texts.bounds[1:])]
+            yield pa.RecordBatch.from_pydict({"ratio": pa.array([_ratio_of_others(found, shared.value) for found in own if len(found)], pa.float64())})
+
+    return trusted.mapInArrow(score, "ratio double")
+
+
 def _ratio_of_others(grams: np.ndarray, ratios: Ratios) -> float:
     """The mean log ratio of a trusted document by the counts of all others."""
     kinds, times = np.unique(grams, return_counts=True)
